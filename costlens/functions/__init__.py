@@ -3,6 +3,7 @@
 from costlens.functions.columns import (
     cohort_key,
     decode_indicator,
+    join_keys,
     null_safe_on,
     quarter_label,
     quarter_ordinal,
@@ -15,6 +16,7 @@ from costlens.functions.columns import (
 __all__ = [
     "cohort_key",
     "decode_indicator",
+    "join_keys",
     "null_safe_on",
     "quarter_label",
     "quarter_ordinal",

@@ -79,3 +79,18 @@ def utc_text(ts: Column) -> Column:
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition matching null keys to null keys."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys`, null matching null, keeping the left key columns once.
+
+    The right side's keys are renamed first, so the join also works when
+    both sides derive from the same frame.
+    """
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"__rk_{i}" for i, k in enumerate(keys)})
+    if not keys:
+        return left.join(renamed, how=how)
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__rk_{i}")) for i, k in enumerate(keys)])
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"__rk_{i}" for i in range(len(keys))])

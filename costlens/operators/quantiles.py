@@ -4,19 +4,25 @@
 group's total weight (nulls ignored); with unit weights this is the value of
 rank `ceil(p * n)`.  It is always a value of the data, never interpolated.
 
-The exact operator never gathers a group into one task:
+The exact operator never gathers a whole group into one task:
 
 1. values are pre-aggregated to one row per (group, value) with summed
    weight, so repeated values cost nothing downstream;
-2. the distinct values are range-partitioned on (group, value), which splits
-   a hot group over as many tasks as its size needs;
-3. each range partition computes running weights of its slice of every
-   group, and a small table of per-slice totals gives each slice its offset;
-4. the one row per (group, p) where the cumulative weight crosses
-   `p * total` is the answer.  The crossing test is done in integers
+2. each value falls in a fine bucket `signum(v) * floor(K * log1p(|v|))`.
+   The function is monotone (the JVM's logarithm is semi-monotonic), so
+   buckets are ordered like their values, and it depends on the value
+   alone, so a recomputed task lands every value in the same bucket;
+3. bucket totals (a small table: at most a few thousand rows per group)
+   get running offsets per group, which locate the bucket holding each
+   target rank;
+4. only the values of those buckets are sorted, each bucket on its own,
+   and the row where the cumulative weight crosses `p * total` is the
+   answer.  The crossing test is done in integers
    (`prev * D < k * total <= cum * D` for `p = k / D`), so it is exact.
 
-The approximate operator is one `percentile_approx` aggregate.
+A hot group is thus spread over its buckets; only the buckets that hold a
+requested rank are sorted.  The approximate operator is one
+`percentile_approx` aggregate.
 """
 
 from __future__ import annotations
@@ -28,7 +34,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions import null_safe_on
+from costlens.functions import join_keys
+
+BUCKETS_PER_E = 1024
 
 
 def _fractions(probs: Sequence[Fraction | float | int | str]) -> list[Fraction]:
@@ -43,29 +51,35 @@ def _fractions(probs: Sequence[Fraction | float | int | str]) -> list[Fraction]:
     return out
 
 
+def value_bucket(v: Column, per_e: int = BUCKETS_PER_E) -> Column:
+    """Monotone bucket of a numeric value: signum(v) * floor(per_e * ln(1 + |v|))."""
+    x = v.cast("double")
+    return (F.signum(x) * F.floor(F.lit(float(per_e)) * F.log1p(F.abs(x)))).cast("long")
+
+
 def lower_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     probs: Sequence[Fraction | float],
     weight_col: str | None = None,
-    partitions: int | None = None,
+    buckets_per_e: int = BUCKETS_PER_E,
     index_col: str = "q_index",
 ) -> DataFrame:
-    """Exact weighted lower quantiles.
+    """Exact weighted lower quantiles of a numeric column.
 
     Returns one row per group and requested fraction, with columns
     `group_cols + [index_col, value_col]`, where `index_col` is the 0-based
     position of the fraction in `probs`.  Groups without a non-null value (or
     with zero total weight) give no rows.  Weights must be non-negative
-    integers.
+    integers.  Null group keys form their own groups.
     """
     fracs = _fractions(probs)
     denom = math.lcm(*[f.denominator for f in fracs])
     nums = [int(f * denom) for f in fracs]
     group_cols = list(group_cols)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    d = F.lit(denom).cast("long")
+    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
 
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     values = (
@@ -74,47 +88,39 @@ def lower_quantiles(
         .where(F.col("_w") > 0)
         .groupBy(*group_cols, value_col)
         .agg(F.sum("_w").alias("_w"))
+        .withColumn("_b", value_bucket(F.col(value_col), buckets_per_e))
     )
-    ranged = values.repartitionByRange(n_parts, *[F.col(c) for c in group_cols], F.col(value_col)).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    in_slice = Window.partitionBy("_slice", *group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = ranged.withColumn("_run", F.sum("_w").over(in_slice))
 
-    slices = ranged.groupBy("_slice", *group_cols).agg(F.sum("_w").alias("_sw"))
-    by_group = Window.partitionBy(*group_cols)
-    slices = slices.select(
-        "_slice",
-        *group_cols,
-        F.coalesce(
-            F.sum("_sw").over(by_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        ).alias("_off"),
-        F.sum("_sw").over(by_group).alias("_tot"),
+    buckets = values.groupBy(*group_cols, "_b").agg(F.sum("_w").alias("_bw"))
+    in_group = Window.partitionBy(*group_cols)
+    buckets = buckets.withColumns(
+        {
+            "_off": F.coalesce(
+                F.sum("_bw").over(in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0).cast("long"),
+            ),
+            "_tot": F.sum("_bw").over(in_group),
+        }
     )
-    keys = ["_slice", *group_cols]
-    joined = running.join(slices, null_safe_on(running, slices, keys), "inner").select(
-        *[running[c] for c in keys], running[value_col], running["_w"], running["_run"],
-        slices["_off"], slices["_tot"],
+    end = F.col("_off") + F.col("_bw")
+    hosts = F.filter(ks_all, lambda k: (F.col("_off") * d < k * F.col("_tot")) & (k * F.col("_tot") <= end * d))
+    targets = (
+        buckets.select(*group_cols, "_b", "_off", "_tot", hosts.alias("_ks"))
+        .where(F.size("_ks") > 0)
     )
-    cum = F.col("_off") + F.col("_run")
-    prev = cum - F.col("_w")
-    d = F.lit(denom).cast("long")
-    ks = F.filter(
-        F.array(*[F.lit(k).cast("long") for k in nums]),
-        lambda k: (prev * d < k * F.col("_tot")) & (k * F.col("_tot") <= cum * d),
+
+    picked = join_keys(values, targets, [*group_cols, "_b"], "inner")
+    in_bucket = Window.partitionBy(*group_cols, "_b").orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    hits = joined.select(*group_cols, value_col, ks.alias("_ks")).where(F.size("_ks") > 0)
-    num_index = F.array(*[F.lit(k).cast("long") for k in nums])
-    return hits.select(
-        *group_cols,
-        F.explode("_ks").alias("_k"),
-        value_col,
-    ).select(
+    cum = F.col("_off") + F.sum("_w").over(in_bucket)
+    ranked = picked.withColumn("_cum", cum)
+    prev = F.col("_cum") - F.col("_w")
+    hits = F.filter(F.col("_ks"), lambda k: (prev * d < k * F.col("_tot")) & (k * F.col("_tot") <= F.col("_cum") * d))
+    found = ranked.select(*group_cols, value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
+    return found.select(*group_cols, F.explode("_hit").alias("_k"), value_col).select(
         *group_cols,
-        (F.array_position(num_index, F.col("_k")) - 1).cast("int").alias(index_col),
+        (F.array_position(ks_all, F.col("_k")) - 1).cast("int").alias(index_col),
         value_col,
     )
 

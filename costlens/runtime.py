@@ -33,11 +33,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     With a checkpoint folder the frame is written there once, so a lost
     executor re-reads it instead of recomputing every upstream shuffle.
-    Without one the plan is returned unchanged and Spark recomputes it.
+    Without one the frame is only cached (lost blocks are recomputed from
+    the plan).
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+        return df.persist()
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def run_stamp(triggered_on: str | _dt.datetime | None, default_from: DataFrame | None = None,

@@ -42,7 +42,7 @@ def test_matches_brute_force_with_skew_and_nulls(spark):
             rows.append((g, v, rng.randint(1, 8)))
     df = spark.createDataFrame(rows, "g string, v double, w int")
     probs = [Fraction(i, 20) for i in range(1, 20)] + [Fraction(1, 3), Fraction(99, 100), Fraction(1, 1)]
-    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w", partitions=7).collect()
+    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w").collect()
     got = {(r["g"], r["q_index"]): r["v"] for r in out}
     for g in [None, "hot", "b", "c"]:
         vs = [r[1] for r in rows if r[0] == g]
@@ -56,8 +56,8 @@ def test_independent_of_partitioning(spark):
     rows = [(i % 3, float((i * 37) % 101)) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [Fraction(1, 4), Fraction(3, 4)]
-    a = sorted(lower_quantiles(df, ["g"], "v", probs, partitions=1).collect())
-    b = sorted(lower_quantiles(df.repartition(13), ["g"], "v", probs, partitions=23).collect())
+    a = sorted(lower_quantiles(df, ["g"], "v", probs, buckets_per_e=2).collect())
+    b = sorted(lower_quantiles(df.repartition(13), ["g"], "v", probs, buckets_per_e=4096).collect())
     assert a == b
 
 
@@ -65,3 +65,13 @@ def test_approx_small_groups_are_exact(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [5, 1, 4, 2, 3]], "g string, v double")
     out = approx_lower_quantiles(df, ["g"], "v", [0.5]).collect()
     assert out[0]["v"] == 3.0
+
+
+def test_negative_zero_and_decimal_values(spark):
+    rows = [("a", v) for v in ["-0.50", "0.00", "-0.00", "0.01", "-1000000.25", "3.10", "3.10", "2.99"]]
+    df = spark.createDataFrame(rows, "g string, v string").selectExpr("g", "cast(v as decimal(18,2)) v")
+    probs = [Fraction(i, 8) for i in range(1, 9)]
+    out = {r["q_index"]: float(r["v"]) for r in lower_quantiles(df, ["g"], "v", probs).collect()}
+    vals = sorted(float(v) for _, v in rows)
+    for i, p in enumerate(probs):
+        assert out[i] == brute(vals, [1] * len(vals), p)
