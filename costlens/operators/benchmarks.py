@@ -111,7 +111,7 @@ def _target_index(targets: Mapping[str, str], default: str) -> F.Column:
 def nearest_benchmarks(overall_grid: DataFrame, cohort_grid: DataFrame,
                        sides: Mapping[str, tuple[Mapping[str, str], str]], digits: int = 4,
                        keys: Sequence[str] = ("metric", "cohort", "order_type"),
-                       match: Sequence[str] = ("metric", "order_type")) -> DataFrame:
+                       match: Sequence[str] = ("metric", "order_type"), with_label: bool = False) -> DataFrame:
     """For each side (e.g. bad, good): the overall grid value nearest the cohort's target.
 
     `sides` maps an output column to (targets by order type, default label).
@@ -130,7 +130,12 @@ def nearest_benchmarks(overall_grid: DataFrame, cohort_grid: DataFrame,
     best = cand.groupBy(*keys, "_side").agg(
         F.min(F.struct(F.abs(F.col("_grid") - F.col("_target")).alias("d"), "q_index", "_grid", "percentile")).alias("b")
     )
-    return best.groupBy(*keys).pivot("_side", list(sides)).agg(F.first(round_half_up(F.col("b._grid"), digits)))
+    value = F.first(round_half_up(F.col("b._grid"), digits))
+    if not with_label:
+        return best.groupBy(*keys).pivot("_side", list(sides)).agg(value)
+    return best.groupBy(*keys).pivot("_side", list(sides)).agg(
+        value.alias("v"), F.first(F.col("b.percentile")).alias("percentile")
+    ).select(*keys, *[c for s in sides for c in (F.col(f"{s}_v").alias(s), F.col(f"{s}_percentile"))])
 
 
 def metric_parts(metric: F.Column) -> tuple[F.Column, F.Column]:

@@ -76,6 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def fresh_root(spark: SparkSession, label: str = "run") -> str:
+    """A new, empty folder under the warehouse for one run's tables."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    return f"{base}/costlens-{label}-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
