@@ -34,7 +34,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions import join_keys
 
 BUCKETS_PER_E = 1024
 
@@ -73,6 +72,11 @@ def lower_quantiles(
     position of the fraction in `probs`.  Groups without a non-null value (or
     with zero total weight) give no rows.  Weights must be non-negative
     integers.  Null group keys form their own groups.
+
+    The group is carried as one struct column (struct equality matches null
+    fields), and the input is shuffled once by (group, bucket): the value
+    aggregate, the bucket totals, the join with the target buckets and the
+    in-bucket window all reuse that partitioning.
     """
     fracs = _fractions(probs)
     denom = math.lcm(*[f.denominator for f in fracs])
@@ -82,17 +86,18 @@ def lower_quantiles(
     ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
 
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    values = (
+    group = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("_all"))
+    base = (
         df.where(F.col(value_col).isNotNull())
-        .select(*group_cols, value_col, weight.alias("_w"))
+        .select(group.alias("_g"), F.col(value_col), weight.alias("_w"))
         .where(F.col("_w") > 0)
-        .groupBy(*group_cols, value_col)
-        .agg(F.sum("_w").alias("_w"))
         .withColumn("_b", value_bucket(F.col(value_col), buckets_per_e))
+        .repartition("_g", "_b")
     )
+    values = base.groupBy("_g", "_b", value_col).agg(F.sum("_w").alias("_w"))
 
-    buckets = values.groupBy(*group_cols, "_b").agg(F.sum("_w").alias("_bw"))
-    in_group = Window.partitionBy(*group_cols)
+    buckets = values.groupBy("_g", "_b").agg(F.sum("_w").alias("_bw"))
+    in_group = Window.partitionBy("_g")
     buckets = buckets.withColumns(
         {
             "_off": F.coalesce(
@@ -103,28 +108,49 @@ def lower_quantiles(
         }
     )
     end = F.col("_off") + F.col("_bw")
-    hosts = F.filter(ks_all, lambda k: (F.col("_off") * d < k * F.col("_tot")) & (k * F.col("_tot") <= end * d))
     targets = (
-        buckets.select(*group_cols, "_b", "_off", "_tot", hosts.alias("_ks"))
+        buckets.select("_g", "_b", "_off", "_tot", _crossed(F.col("_off"), end, F.col("_tot"), d, ks_all)
+                       .alias("_ks"))
         .where(F.size("_ks") > 0)
     )
 
-    picked = join_keys(values, targets, [*group_cols, "_b"], "inner")
-    in_bucket = Window.partitionBy(*group_cols, "_b").orderBy(value_col).rowsBetween(
+    picked = values.join(targets, ["_g", "_b"], "inner")
+    in_bucket = Window.partitionBy("_g", "_b").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cum = F.col("_off") + F.sum("_w").over(in_bucket)
-    ranked = picked.withColumn("_cum", cum)
+    ranked = picked.withColumn("_cum", F.col("_off") + F.sum("_w").over(in_bucket))
     prev = F.col("_cum") - F.col("_w")
-    hits = F.filter(F.col("_ks"), lambda k: (prev * d < k * F.col("_tot")) & (k * F.col("_tot") <= F.col("_cum") * d))
-    found = ranked.select(*group_cols, value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
-    return found.select(*group_cols, F.explode("_hit").alias("_k"), value_col).select(
-        *group_cols,
+    hits = _crossed(prev, F.col("_cum"), F.col("_tot"), d, F.col("_ks"))
+    found = ranked.select("_g", value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
+    return found.select("_g", F.explode("_hit").alias("_k"), value_col).select(
+        *[F.col("_g").getField(c).alias(c) for c in group_cols],
         (F.array_position(ks_all, F.col("_k")) - 1).cast("int").alias(index_col),
         value_col,
     )
 
 
+def _crossed(start: Column, stop: Column, total: Column, d: Column, ks: Column) -> Column:
+    """The numerators k in `ks` with start * d < k * total <= stop * d.
+
+    Integer arithmetic only: k runs from (start * d) div total + 1 to
+    (stop * d) div total, intersected with the requested numerators.
+    """
+    low = _div(start * d, total) + 1
+    high = _div(stop * d, total)
+    span = F.when(high >= low, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
+    return F.array_intersect(span, ks)
+
+
+def _div(a: Column, b: Column) -> Column:
+    """Exact integral quotient of non-negative longs a and b > 0.
+
+    A double quotient is corrected by one step either way, which makes it
+    exact for any operands below 2**62.
+    """
+    q = F.floor(a.cast("double") / b.cast("double")).cast("long")
+    return q - F.when(q * b > a, 1).otherwise(0) + F.when((q + 1) * b <= a, 1).otherwise(0)
+
+
 def approx_lower_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -306,3 +306,70 @@ def refresh_run(spark: SparkSession, data_dir: str, triggered_on: str | _dt.date
     return spark.createDataFrame(
         [(n, r, load_date) for n, r in written], "table_name string, rows bigint, load_date string"
     )
+
+
+# --- quality reports over the published tables ------------------------------------------------
+
+def _build_all(spark: SparkSession, data_dir: str, load_date: str) -> dict[str, DataFrame]:
+    """The four validated reporting tables, built from one set of prepared lines."""
+    lines = metric_lines(spark, data_dir)
+    bench = materialize(benchmark_table(lines, load_date))
+    return {
+        T_DIMENSIONS: dimensions(lines, load_date),
+        T_SALES_METRIC: sales_metrics(lines, load_date),
+        T_BENCHMARK: bench,
+        T_RF: breach_table(lines, bench, "bad", load_date, scored=False),
+    }
+
+
+def dq_report(spark: SparkSession, data_dir: str, table: str = T_SALES_METRIC) -> DataFrame:
+    """Status row per quality rule of the t_sales_metric table (or another published table)."""
+    load_date = stamp(spark, data_dir, None)
+    builders = {
+        T_SALES_METRIC: lambda lines: sales_metrics(lines, load_date),
+        T_DIMENSIONS: lambda lines: dimensions(lines, load_date),
+        T_BENCHMARK: lambda lines: benchmark_table(lines, load_date),
+    }
+    built = materialize(builders[table](metric_lines(spark, data_dir)))
+    report, _, _ = check_table(built, table, rules_table(spark, data_dir), load_date)
+    return report
+
+
+def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed, failed, skipped and score of each of the four published tables."""
+    load_date = stamp(spark, data_dir, None)
+    rules = rules_table(spark, data_dir)
+    reports = None
+    for name, table in _build_all(spark, data_dir, load_date).items():
+        report, _, _ = check_table(materialize(table), name, rules, load_date)
+        reports = report if reports is None else reports.unionByName(report)
+    return quality.quality_score(reports)
+
+
+def quality_gate_publish(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
+                         sink=None, report_sink=None, raise_on_block: bool = False) -> DataFrame:
+    """Validate each reporting table, append the stamped report, publish only tables that pass.
+
+    A table is written when its score reaches its required score (75 when
+    the rules name none).  With `raise_on_block`, a blocked table raises
+    `QualityGateError` naming it after the passing tables are written;
+    otherwise the returned rows say which tables were published.
+    """
+    sink = _sink(spark, sink)
+    report_sink = sink if report_sink is None else report_sink
+    load_date = stamp(spark, data_dir, triggered_on)
+    rules = rules_table(spark, data_dir)
+    outcome, blocked = [], []
+    for name, table in _build_all(spark, data_dir, load_date).items():
+        table = materialize(table)
+        report, score, required = check_table(table, name, rules, load_date)
+        report_sink.write(report, REPORT_TABLE, "append")
+        ok = score >= required
+        if ok:
+            sink.write(table, name, "overwrite")
+        else:
+            blocked.append(name)
+        outcome.append((name, score, required, ok))
+    if blocked and raise_on_block:
+        raise QualityGateError("quality gate blocked: " + ", ".join(blocked))
+    return spark.createDataFrame(outcome, "notebook string, score double, required double, published boolean")
