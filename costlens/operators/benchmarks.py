@@ -20,6 +20,7 @@ from costlens.functions import cohort_key, join_keys, quarter_label, quarter_ord
 from costlens.operators.cleanse import harmonize_dominant, long_metrics, remove_outliers
 from costlens.operators.prepare import exclude_pairs
 from costlens.operators.quantiles import lower_quantiles
+from costlens.runtime import materialize
 
 PERCENTILE_INDEX = {label: i for i, label in enumerate(spec.GRID_LABELS)}
 
@@ -152,9 +153,11 @@ def metric_parts(metric: F.Column) -> tuple[F.Column, F.Column]:
 def benchmark_table(lines: DataFrame, load_date: str) -> DataFrame:
     """The published benchmark table from metric lines."""
     prepared = benchmark_lines(lines)
-    trimmed = trimmed_values(prepared)
+    trimmed = materialize(trimmed_values(prepared))
     weights = recency_weights(trimmed)
-    overall_grid, cohort_grid = percentile_grids(weighted_values(trimmed, weights))
+    weighted = materialize(weighted_values(trimmed, weights))
+    overall_grid, cohort_grid = percentile_grids(weighted)
+    overall_grid, cohort_grid = materialize(overall_grid), materialize(cohort_grid)
     sides = {"bad_benchmark": (spec.BAD_TARGETS, spec.BAD_DEFAULT),
              "good_benchmark": (spec.GOOD_TARGETS, spec.GOOD_DEFAULT)}
     bench = nearest_benchmarks(overall_grid, cohort_grid, sides)

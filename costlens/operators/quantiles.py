@@ -34,6 +34,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.runtime import materialize
+
 
 BUCKETS_PER_E = 1024
 
@@ -56,12 +58,16 @@ def value_bucket(v: Column, per_e: int = BUCKETS_PER_E) -> Column:
     return (F.signum(x) * F.floor(F.lit(float(per_e)) * F.log1p(F.abs(x)))).cast("long")
 
 
+SMALL_GROUP_ROWS = 1_000_000
+
+
 def lower_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     probs: Sequence[Fraction | float],
     weight_col: str | None = None,
+    small_group_rows: int = SMALL_GROUP_ROWS,
     buckets_per_e: int = BUCKETS_PER_E,
     index_col: str = "q_index",
 ) -> DataFrame:
@@ -73,28 +79,99 @@ def lower_quantiles(
     with zero total weight) give no rows.  Weights must be non-negative
     integers.  Null group keys form their own groups.
 
-    The group is carried as one struct column (struct equality matches null
-    fields), and the input is shuffled once by (group, bucket): the value
-    aggregate, the bucket totals, the join with the target buckets and the
-    in-bucket window all reuse that partitioning.
+    Groups are routed by size.  Groups of at most `small_group_rows` rows
+    are ranked with one window over the group (a single shuffle; no task
+    holds more than that many rows of one group).  Larger groups, at most
+    `rows / small_group_rows` of them, so their key set is small enough to
+    broadcast, take the bucketed path that spreads a group over many tasks.
+
+    The narrow (group, value, weight) input is materialized once, since the
+    size count and both paths read it: upstream work runs once and the
+    plans of the paths stay small.
     """
     fracs = _fractions(probs)
     denom = math.lcm(*[f.denominator for f in fracs])
     nums = [int(f * denom) for f in fracs]
     group_cols = list(group_cols)
-    d = F.lit(denom).cast("long")
-    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
 
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     group = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("_all"))
-    base = (
+    base = materialize(
         df.where(F.col(value_col).isNotNull())
         .select(group.alias("_g"), F.col(value_col), weight.alias("_w"))
         .where(F.col("_w") > 0)
-        .withColumn("_b", value_bucket(F.col(value_col), buckets_per_e))
-        .repartition("_g", "_b")
     )
-    values = base.groupBy("_g", "_b", value_col).agg(F.sum("_w").alias("_w"))
+    big = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > small_group_rows).select("_g")
+    small_rows = base.join(F.broadcast(big), "_g", "left_anti")
+    big_rows = base.join(F.broadcast(big), "_g", "left_semi")
+    if weight_col is None and all(_dyadic(f) for f in fracs):
+        small = _discrete(small_rows, value_col, fracs, nums)
+    else:
+        small = _windowed(small_rows, value_col, denom, nums)
+    found = small.unionByName(_bucketed(big_rows, value_col, denom, nums, buckets_per_e))
+    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
+    return found.select("_g", F.explode("_hit").alias("_k"), value_col).select(
+        *[F.col("_g").getField(c).alias(c) for c in group_cols],
+        (F.array_position(ks_all, F.col("_k")) - 1).cast("int").alias(index_col),
+        value_col,
+    )
+
+
+def _dyadic(f: Fraction) -> bool:
+    """True when f has a power-of-two denominator, so f * n is exact in floating point."""
+    return f.denominator & (f.denominator - 1) == 0
+
+
+def _discrete(rows: DataFrame, value_col: str, fracs: list[Fraction], nums: list[int]) -> DataFrame:
+    """Small groups, unit weights, dyadic fractions: Spark's `percentile_disc` in one aggregate.
+
+    `percentile_disc(p)` is the smallest value whose cumulative share reaches
+    p; for power-of-two denominators that share comparison is exact, so it
+    equals Q(p).  The aggregate is partial before the shuffle.
+    """
+    aggs = [
+        F.expr(f"percentile_disc({float(f)!r}) WITHIN GROUP (ORDER BY `{value_col}`)").alias(f"_q{i}")
+        for i, f in enumerate(fracs)
+    ]
+    per_group = rows.groupBy("_g").agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(k).cast("long").alias("k"), F.col(f"_q{i}").alias("v")) for i, k in enumerate(nums)
+    ]))
+    longed = per_group.select("_g", stacked.alias("_s"))
+    return longed.groupBy("_g", F.col("_s.v").alias(value_col)).agg(F.collect_list("_s.k").alias("_hit"))
+
+
+def _windowed(rows: DataFrame, value_col: str, denom: int, nums: list[int]) -> DataFrame:
+    """Small groups: cumulative weight per distinct value with one window over the group.
+
+    Every window and the distinct step share the partitioning by group, so
+    this path shuffles the rows once.
+    """
+    d = F.lit(denom).cast("long")
+    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
+    by_value = Window.partitionBy("_g").orderBy(value_col)
+    ranked = rows.select(
+        "_g",
+        value_col,
+        F.sum("_w").over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.sum("_w").over(Window.partitionBy("_g", value_col)).alias("_vw"),
+        F.sum("_w").over(Window.partitionBy("_g")).alias("_tot"),
+    ).distinct()
+    hits = _crossed(F.col("_cum") - F.col("_vw"), F.col("_cum"), F.col("_tot"), d, ks_all)
+    return ranked.select("_g", value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
+
+
+def _bucketed(rows: DataFrame, value_col: str, denom: int, nums: list[int], buckets_per_e: int) -> DataFrame:
+    """Large groups: monotone value buckets, bucket offsets, sorting only the target buckets.
+
+    The rows are shuffled once by (group, bucket); the value aggregate, the
+    bucket totals, the join with the target buckets and the in-bucket window
+    reuse that partitioning.
+    """
+    d = F.lit(denom).cast("long")
+    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
+    placed = rows.withColumn("_b", value_bucket(F.col(value_col), buckets_per_e)).repartition("_g", "_b")
+    values = placed.groupBy("_g", "_b", value_col).agg(F.sum("_w").alias("_w"))
 
     buckets = values.groupBy("_g", "_b").agg(F.sum("_w").alias("_bw"))
     in_group = Window.partitionBy("_g")
@@ -113,20 +190,13 @@ def lower_quantiles(
                        .alias("_ks"))
         .where(F.size("_ks") > 0)
     )
-
     picked = values.join(targets, ["_g", "_b"], "inner")
     in_bucket = Window.partitionBy("_g", "_b").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = picked.withColumn("_cum", F.col("_off") + F.sum("_w").over(in_bucket))
-    prev = F.col("_cum") - F.col("_w")
-    hits = _crossed(prev, F.col("_cum"), F.col("_tot"), d, F.col("_ks"))
-    found = ranked.select("_g", value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
-    return found.select("_g", F.explode("_hit").alias("_k"), value_col).select(
-        *[F.col("_g").getField(c).alias(c) for c in group_cols],
-        (F.array_position(ks_all, F.col("_k")) - 1).cast("int").alias(index_col),
-        value_col,
-    )
+    hits = _crossed(F.col("_cum") - F.col("_w"), F.col("_cum"), F.col("_tot"), d, F.col("_ks"))
+    return ranked.select("_g", value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
 
 
 def _crossed(start: Column, stop: Column, total: Column, d: Column, ks: Column) -> Column:

@@ -42,8 +42,13 @@ def test_matches_brute_force_with_skew_and_nulls(spark):
             rows.append((g, v, rng.randint(1, 8)))
     df = spark.createDataFrame(rows, "g string, v double, w int")
     probs = [Fraction(i, 20) for i in range(1, 20)] + [Fraction(1, 3), Fraction(99, 100), Fraction(1, 1)]
-    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w").collect()
-    got = {(r["g"], r["q_index"]): r["v"] for r in out}
+    for limit in (0, 10**9):
+        out = lower_quantiles(df, ["g"], "v", probs, weight_col="w", small_group_rows=limit).collect()
+        got = {(r["g"], r["q_index"]): r["v"] for r in out}
+        _check(got, rows, probs)
+
+
+def _check(got, rows, probs):
     for g in [None, "hot", "b", "c"]:
         vs = [r[1] for r in rows if r[0] == g]
         ws = [r[2] for r in rows if r[0] == g]
@@ -75,3 +80,30 @@ def test_negative_zero_and_decimal_values(spark):
     vals = sorted(float(v) for _, v in rows)
     for i, p in enumerate(probs):
         assert out[i] == brute(vals, [1] * len(vals), p)
+
+
+def test_mixed_routing_small_and_big_groups(spark):
+    rows = [("hot", float(i % 97), 1 + i % 3) for i in range(2000)] + [("cold", float(i), 1) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    probs = [Fraction(1, 4), Fraction(1, 2), Fraction(99, 100)]
+    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w", small_group_rows=100).collect()
+    got = {(r["g"], r["q_index"]): r["v"] for r in out}
+    for g in ("hot", "cold"):
+        vs = [r[1] for r in rows if r[0] == g]
+        ws = [r[2] for r in rows if r[0] == g]
+        for i, p in enumerate(probs):
+            assert got[(g, i)] == brute(vs, ws, p)
+
+
+def test_dyadic_fractions_on_many_small_groups(spark):
+    rng = random.Random(11)
+    rows = [(g, float(rng.randint(-30, 30))) for g in range(400) for _ in range(rng.randint(1, 200))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)]
+    got = {(r["g"], r["q_index"]): r["v"] for r in lower_quantiles(df, ["g"], "v", probs).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        for i, p in enumerate(probs):
+            assert got[(g, i)] == brute(vs, [1] * len(vs), p)
