@@ -169,19 +169,21 @@ def rolling_change(lines: DataFrame, key: Sequence[str] = ("bill_to_customer_id"
 
     Lines are summed to months first; the window then runs over one row per
     key and month (gaps are not filled), so a key's partition holds at most
-    its months, not its lines.
+    its months, not its lines.  Lines without a month are totalled in a row
+    of their own that takes no part in the month sequence.
     """
     key = list(key)
     monthly = lines.groupBy(*key, month_col).agg(F.sum(source).cast(MONEY).alias("monthly"))
-    order = Window.partitionBy(*key).orderBy(month_col)
-    monthly = monthly.withColumn("prev_month_cost", F.lag("monthly").over(order))
+    order = Window.partitionBy(*key).orderBy(F.col(month_col).asc_nulls_last())
+    dated = F.col(month_col).isNotNull()
+    monthly = monthly.withColumn("prev_month_cost", F.when(dated, F.lag("monthly").over(order)))
     prev = F.col("prev_month_cost").cast("double")
     change = F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double")).otherwise(
         (F.col("monthly").cast("double") - prev) / prev * F.lit(100.0)
     )
     monthly = monthly.withColumn("mom_change", change)
     recent = order.rowsBetween(-(window_months - 1), Window.currentRow)
-    monthly = monthly.withColumn(output, F.avg("mom_change").over(recent))
+    monthly = monthly.withColumn(output, F.when(dated, F.avg("mom_change").over(recent)))
     return monthly.select(*key, F.col(month_col).alias("year_month"), "monthly", "prev_month_cost", "mom_change", output)
 
 

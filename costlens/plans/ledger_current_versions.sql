@@ -1,7 +1,5 @@
 -- Current version of every invoice line and the number of distinct extracts.
-SELECT invoice_id_line,
-    arg_max(extract_timestamp, extract_timestamp) AS extract_timestamp,
-    arg_max(net_revenue, extract_timestamp) AS net_revenue,
-    arg_max(cost_to_serve, extract_timestamp) AS cost_to_serve,
-    count(DISTINCT extract_timestamp) AS versions
-FROM sales_ledger GROUP BY invoice_id_line
+SELECT invoice_id_line, extract_timestamp, net_revenue, cost_to_serve,
+    count(DISTINCT extract_timestamp) OVER (PARTITION BY invoice_id_line) AS versions
+FROM sales_ledger
+QUALIFY row_number() OVER (PARTITION BY invoice_id_line ORDER BY extract_timestamp DESC) = 1
