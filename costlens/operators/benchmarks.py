@@ -95,7 +95,7 @@ def percentile_grids(weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
     q = lower_quantiles(overall.unionByName(cohort), ["_level", "metric", "cohort", "order_type"], "value",
                         spec.GRID, weight_col="weight")
     labels = F.array(*[F.lit(x) for x in spec.GRID_LABELS])
-    q = q.withColumn("percentile", F.element_at(labels, F.col("q_index") + 1))
+    q = materialize(q.withColumn("percentile", F.element_at(labels, F.col("q_index") + 1)))
     overall_grid = q.where(F.col("_level") == 0).select("metric", "order_type", "percentile", "q_index", "value")
     cohort_grid = q.where(F.col("_level") == 1).select("metric", "cohort", "order_type", "percentile", "q_index",
                                                         "value")
@@ -157,7 +157,6 @@ def benchmark_table(lines: DataFrame, load_date: str) -> DataFrame:
     weights = recency_weights(trimmed)
     weighted = materialize(weighted_values(trimmed, weights))
     overall_grid, cohort_grid = percentile_grids(weighted)
-    overall_grid, cohort_grid = materialize(overall_grid), materialize(cohort_grid)
     sides = {"bad_benchmark": (spec.BAD_TARGETS, spec.BAD_DEFAULT),
              "good_benchmark": (spec.GOOD_TARGETS, spec.GOOD_DEFAULT)}
     bench = nearest_benchmarks(overall_grid, cohort_grid, sides)

@@ -144,21 +144,36 @@ def _discrete(rows: DataFrame, value_col: str, fracs: list[Fraction], nums: list
 def _windowed(rows: DataFrame, value_col: str, denom: int, nums: list[int]) -> DataFrame:
     """Small groups: cumulative weight per distinct value with one window over the group.
 
-    Every window and the distinct step share the partitioning by group, so
-    this path shuffles the rows once.
+    The rows are shuffled once by group; the per-value aggregate and the
+    window both reuse that partitioning, and one sort serves the window.
     """
     d = F.lit(denom).cast("long")
     ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
+    values = rows.repartition("_g").groupBy("_g", value_col).agg(F.sum("_w").alias("_w"))
     by_value = Window.partitionBy("_g").orderBy(value_col)
-    ranked = rows.select(
+    ranked = values.select(
         "_g",
         value_col,
-        F.sum("_w").over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_w").over(Window.partitionBy("_g", value_col)).alias("_vw"),
+        "_w",
+        F.sum("_w").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
         F.sum("_w").over(Window.partitionBy("_g")).alias("_tot"),
-    ).distinct()
-    hits = _crossed(F.col("_cum") - F.col("_vw"), F.col("_cum"), F.col("_tot"), d, ks_all)
-    return ranked.select("_g", value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
+    )
+    return _hits(ranked, value_col, F.col("_cum") - F.col("_w"), F.col("_cum"), d, ks_all)
+
+
+def _hits(ranked: DataFrame, value_col: str, prev: Column, cum: Column, d: Column, ks: Column) -> DataFrame:
+    """Rows whose cumulative weight crosses a target, with the targets they cross.
+
+    A cheap integer test on the row's rank span drops the rows that cross
+    nothing before any array is built.
+    """
+    low = _div(prev * d, F.col("_tot")) + 1
+    high = _div(cum * d, F.col("_tot"))
+    spanning = ranked.select("_g", value_col, low.alias("_lo"), high.alias("_hi"), ks.alias("_ks")).where(
+        F.col("_hi") >= F.col("_lo")
+    )
+    hit = F.array_intersect(F.sequence(F.col("_lo"), F.col("_hi")), F.col("_ks"))
+    return spanning.select("_g", value_col, hit.alias("_hit")).where(F.size("_hit") > 0)
 
 
 def _bucketed(rows: DataFrame, value_col: str, denom: int, nums: list[int], buckets_per_e: int) -> DataFrame:
@@ -195,8 +210,7 @@ def _bucketed(rows: DataFrame, value_col: str, denom: int, nums: list[int], buck
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = picked.withColumn("_cum", F.col("_off") + F.sum("_w").over(in_bucket))
-    hits = _crossed(F.col("_cum") - F.col("_w"), F.col("_cum"), F.col("_tot"), d, F.col("_ks"))
-    return ranked.select("_g", value_col, hits.alias("_hit")).where(F.size("_hit") > 0)
+    return _hits(ranked, value_col, F.col("_cum") - F.col("_w"), F.col("_cum"), d, F.col("_ks"))
 
 
 def _crossed(start: Column, stop: Column, total: Column, d: Column, ks: Column) -> Column:

@@ -31,17 +31,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a frame that later stages read more than once.
 
-    With a checkpoint folder the frame is written there once, so a lost
-    executor re-reads it instead of recomputing every upstream shuffle.
-    Without one the frame is only cached (lost blocks are recomputed from
-    the plan).
+    With a checkpoint folder the frame is written there once as a Parquet
+    table (columnar and compressed, much cheaper than serialized rows) and
+    read back, so a lost executor re-reads it instead of recomputing every
+    upstream shuffle, and later plans start from a scan.  Without one the
+    frame is only cached (lost blocks are recomputed from the plan).
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root is None:
         return df.persist()
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    target = f"{root.rstrip('/')}/costlens-tables/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(target)
+    return spark.read.parquet(target)
 
 
 def run_stamp(triggered_on: str | _dt.datetime | None, default_from: DataFrame | None = None,
