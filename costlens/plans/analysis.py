@@ -204,3 +204,10 @@ def customer_fiscal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sums.append(F.sum(spec.POUNDS).cast("decimal(38,2)").alias("order_qty_lbs"))
     sums.append(F.count(F.lit(1)).alias("lines"))
     return period_totals(metric_lines(spark, data_dir), ["l3_customer"], sums)
+
+
+def cost_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grain and cost measure: months worsening and improving, worst and best month over the window."""
+    from costlens.operators.trends import month_trends
+
+    return month_trends(metric_lines(spark, data_dir), spec.GRAIN, spec.BASE_MEASURES)

@@ -195,3 +195,14 @@ def test_lower_quantile_fractions_are_exact(spark):
     out = {r["q_index"]: r["v"] for r in lower_quantiles(df, [], "v", [Fraction(55, 100)]).collect()}
     assert out == {0: 55.0}
     assert spec.GRID[10] == Fraction(11, 20)
+
+
+def test_month_trends_example(spark):
+    from costlens.operators.trends import month_trends
+
+    rows = [("k", dt.date(2024, 1, 5), -10.0), ("k", dt.date(2024, 2, 5), -30.0), ("k", dt.date(2024, 4, 5), -20.0)]
+    df = spark.createDataFrame(rows, "g string, invoice_date date, m double")
+    r = month_trends(df, ["g"], ["m"]).first()
+    assert (r["months_worsening_perf_m"], r["months_improving_perf_m"]) == (1, 1)
+    assert (r["worst_month_m"], r["worst_month_m_value"]) == ("Feb '24", -30.0)
+    assert (r["best_month_m"], r["best_month_m_value"]) == ("Jan '24", -10.0)
