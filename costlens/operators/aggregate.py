@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens import spec
-from costlens.functions import decode_indicator, round_half_up
+from costlens.functions import decode_indicator, join_keys, round_half_up
 from costlens.operators.quantiles import lower_quantiles
 
 ALL_PERIODS = "All"
@@ -75,3 +75,37 @@ def period_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], p
     return wide.select(
         *keys, period_col, *[round_half_up(F.col(m), digits).alias(f"{m}_median") for m in metrics]
     )
+
+
+STATS = ("median", "mean", "max", "min", "count")
+
+
+def group_statistics(df: DataFrame, keys: Sequence[str], metrics: Sequence[str],
+                     stats: Sequence[str] = ("median",), ratio_suffixes: Sequence[str] = ("_pct_sales", "_per_lb"),
+                     digits: int | None = None) -> DataFrame:
+    """`<m>_<stat>` per key for the requested statistics, plus `<m>_sum` for non-ratio metrics.
+
+    Statistics: median (exact lower median), mean, max, min, count; unknown
+    names are ignored.  One aggregate computes everything but the medians,
+    which come from the distributed quantile operator.
+    """
+    keys = list(keys)
+    wanted = [s for s in stats if s in STATS]
+    simple = {"mean": F.avg, "max": F.max, "min": F.min, "count": F.count}
+    aggs = []
+    for m in metrics:
+        for s in wanted:
+            if s in simple:
+                aggs.append(simple[s](F.col(m)).alias(f"{m}_{s}"))
+        if not any(m.endswith(x) for x in ratio_suffixes):
+            aggs.append(F.sum(m).alias(f"{m}_sum"))
+    out = df.groupBy(*keys).agg(*aggs) if aggs else df.select(*keys).distinct()
+    if "median" in wanted:
+        rows = df.select(*keys, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+            keys, list(metrics), "_metric", "_value")
+        med = lower_quantiles(rows, [*keys, "_metric"], "_value", [Fraction(1, 2)])
+        wide = med.groupBy(*keys).pivot("_metric", list(metrics)).agg(F.first("_value"))
+        wide = wide.select(*keys, *[(round_half_up(F.col(m), digits) if digits is not None else F.col(m))
+                                    .alias(f"{m}_median") for m in metrics])
+        out = join_keys(out, wide, keys, "left")
+    return out

@@ -165,3 +165,26 @@ def benchmark_table(lines: DataFrame, load_date: str) -> DataFrame:
         "cohort", "order_type", fmt.alias("cost_format"), base.alias("cost_metric"),
         "bad_benchmark", "good_benchmark", F.lit(load_date).alias("load_date"),
     )
+
+
+def split_metric_key(df: DataFrame, key_col: str, metrics: Sequence[str] = tuple(spec.ALL_METRICS)) -> DataFrame:
+    """Split glued `<metric>_<cohort>_<order type>` keys into metric, cost format, cost metric and cohort.
+
+    Metric names contain underscores, so the metric is matched against the
+    known names, longest first; the order type is the text after the last
+    underscore and the cohort what lies between.  Keys that match no metric
+    give nulls.
+    """
+    names = sorted(metrics, key=len, reverse=True)
+    pattern = "^(" + "|".join(names) + ")_(.*)_([^_]*)$"
+    metric = F.regexp_extract(F.col(key_col), pattern, 1)
+    matched = metric != ""
+    out = df.withColumns(
+        {
+            "metric": F.when(matched, metric),
+            "cohort": F.when(matched, F.regexp_extract(F.col(key_col), pattern, 2)),
+            "order_type": F.when(matched, F.regexp_extract(F.col(key_col), pattern, 3)),
+        }
+    )
+    base, fmt = metric_parts(F.col("metric"))
+    return out.withColumns({"cost_metric": base, "cost_format": F.when(F.col("metric").isNotNull(), fmt)})

@@ -15,7 +15,8 @@ from costlens.operators import benchmarks as B
 from costlens.operators.aggregate import period_totals
 from costlens.operators.cleanse import conflict_report, long_metrics, remove_outliers, value_counts
 from costlens.operators.prepare import current_lines, exclude_pairs, merge_current, SEEN
-from costlens.operators.quantiles import approx_lower_quantiles, lower_quantiles
+from costlens.operators.quantiles import approx_lower_quantiles
+from costlens.operators.trends import month_trends
 from costlens.plans.reporting import metric_lines, sales_ledger
 from costlens.runtime import TableStore, fresh_root, materialize
 from costlens.sources.tables import check_schema, declared_schema, table_path
@@ -208,6 +209,4 @@ def customer_fiscal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grain and cost measure: months worsening and improving, worst and best month over the window."""
-    from costlens.operators.trends import month_trends
-
     return month_trends(metric_lines(spark, data_dir), spec.GRAIN, spec.BASE_MEASURES)

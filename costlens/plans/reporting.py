@@ -26,7 +26,9 @@ from costlens.operators.prepare import (
     prepare_metric_lines,
 )
 from costlens.operators.rfm import (
+    approx_rf_cuts,
     attach_benchmarks,
+    breach_long,
     breach_measures,
     check_unique_benchmarks,
     rf_segments,
@@ -266,8 +268,6 @@ def breach_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rf_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach recency and frequency cut points at a one-percent rank error."""
-    from costlens.operators.rfm import approx_rf_cuts, breach_long
-
     load_date = stamp(spark, data_dir, None)
     lines = metric_lines(spark, data_dir)
     bench = benchmark_table(lines, load_date)

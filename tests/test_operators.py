@@ -206,3 +206,22 @@ def test_month_trends_example(spark):
     assert (r["months_worsening_perf_m"], r["months_improving_perf_m"]) == (1, 1)
     assert (r["worst_month_m"], r["worst_month_m_value"]) == ("Feb '24", -30.0)
     assert (r["best_month_m"], r["best_month_m_value"]) == ("Jan '24", -10.0)
+
+
+def test_split_glued_metric_keys(spark):
+    rows = [("cost_to_serve_pct_sales_Club | Butter_Dairy Foods",), ("tier_2_3_per_lb_Retail | Whey_Cheese",), ("junk",)]
+    out = B.split_metric_key(spark.createDataFrame(rows, "k string"), "k").collect()
+    assert (out[0]["metric"], out[0]["cost_format"], out[0]["cost_metric"], out[0]["cohort"], out[0]["order_type"]) == (
+        "cost_to_serve_pct_sales", "% Sales", "cost_to_serve", "Club | Butter", "Dairy Foods")
+    assert (out[1]["cost_metric"], out[1]["cost_format"]) == ("tier_2_3", "$/lb")
+    assert out[2]["metric"] is None
+
+
+def test_group_statistics(spark):
+    df = spark.createDataFrame([("a", float(v), float(v) / 10) for v in [1, 2, 3, 4]] + [("b", None, None)],
+                               "k string, cost_to_serve double, cost_to_serve_pct_sales double")
+    out = {r["k"]: r for r in A.group_statistics(df, ["k"], ["cost_to_serve", "cost_to_serve_pct_sales"],
+                                                 ["median", "mean", "bogus"]).collect()}
+    assert out["a"]["cost_to_serve_median"] == 2.0 and out["a"]["cost_to_serve_mean"] == 2.5
+    assert out["a"]["cost_to_serve_sum"] == 10.0 and "cost_to_serve_pct_sales_sum" not in out["a"].asDict()
+    assert out["b"]["cost_to_serve_median"] is None
