@@ -104,8 +104,8 @@ METRIC_LEDGER_COLUMNS = (
 def prepare_metric_lines(current: DataFrame, months: int = spec.TRAILING_MONTHS) -> DataFrame:
     """Current lines -> reporting lines: trailing window, product filter, names, measures.
 
-    Keeps `order_quantity_pounds` beside the contract columns, since the
-    sales tables total it.
+    Keeps `order_quantity_pounds` beside the metric-ledger columns, since
+    the sales tables total it.
     """
     windowed = trailing_window(current, "invoice_date", months)
     kept = windowed.where(F.col("ibp_group_2_text") != spec.EXCLUDED_PRODUCT_TYPE)
