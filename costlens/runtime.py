@@ -7,9 +7,12 @@ folder (`spark.checkpoint.dir` or `SparkContext.setCheckpointDir`).
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import datetime as _dt
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,39 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+#: What this process has stored between stages: folders it made, and frames it cached.
+_folders: list[str] = []
+_cached: list[DataFrame] = []
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new folder name for data between stages, in the checkpoint folder or else the warehouse.
+
+    `release_scratch` removes it, at the latest when the process ends.
+    """
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{root.rstrip('/')}/costlens-{label}-{uuid.uuid4().hex}"
+    _folders.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folders and caches that this process made between stages; frames that read them end here."""
+    while _cached:
+        _cached.pop().unpersist()
+    while _folders:
+        fs, jpath = _fs(spark, _folders.pop())
+        fs.delete(jpath, True)
+
+
+@atexit.register
+def _release_at_exit() -> None:
+    spark = SparkSession.getActiveSession() if SparkContext._active_spark_context else None
+    if spark is not None:
+        with contextlib.suppress(Exception):  # the session may be ending too
+            release_scratch(spark)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a frame that later stages read more than once.
 
@@ -38,12 +74,12 @@ def materialize(df: DataFrame) -> DataFrame:
     frame is only cached (lost blocks are recomputed from the plan).
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root is None:
-        return df.persist()
-    target = f"{root.rstrip('/')}/costlens-tables/{uuid.uuid4().hex}"
+    if checkpoint_dir(spark) is None:
+        _cached.append(df.persist())
+        return df
+    target = scratch_path(spark, "stage")
     df.write.mode("error").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def run_stamp(triggered_on: str | _dt.datetime | None, default_from: DataFrame | None = None,
