@@ -19,12 +19,14 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     """Round a double half away from zero, on its binary value.
 
     Spark's `round` rounds the decimal text of a double (1.005 -> 1.01), which
-    other engines do not; this form gives the same answer everywhere.
+    other engines do not; this form gives the same answer everywhere.  A value
+    too large to have such digits is returned as it is.
     """
     x = F.col(c) if isinstance(c, str) else c
     x = x.cast("double")
     scale = F.lit(10.0**digits)
-    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+    scaled = F.abs(x) * scale
+    return F.when(scaled < F.lit(2.0**52), F.signum(x) * F.floor(scaled + F.lit(0.5)) / scale).otherwise(x)
 
 
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:

@@ -110,7 +110,7 @@ def _target_index(targets: Mapping[str, str], default: str) -> F.Column:
 
 
 def nearest_benchmarks(overall_grid: DataFrame, cohort_grid: DataFrame,
-                       sides: Mapping[str, tuple[Mapping[str, str], str]], digits: int = 4,
+                       sides: Mapping[str, tuple[Mapping[str, str], str]], digits: int | None = 4,
                        keys: Sequence[str] = ("metric", "cohort", "order_type"),
                        match: Sequence[str] = ("metric", "order_type"), with_label: bool = False) -> DataFrame:
     """For each side (e.g. bad, good): the overall grid value nearest the cohort's target.
@@ -131,7 +131,7 @@ def nearest_benchmarks(overall_grid: DataFrame, cohort_grid: DataFrame,
     best = cand.groupBy(*keys, "_side").agg(
         F.min(F.struct(F.abs(F.col("_grid") - F.col("_target")).alias("d"), "q_index", "_grid", "percentile")).alias("b")
     )
-    value = F.first(round_half_up(F.col("b._grid"), digits))
+    value = F.first(F.col("b._grid") if digits is None else round_half_up(F.col("b._grid"), digits))
     if not with_label:
         return best.groupBy(*keys).pivot("_side", list(sides)).agg(value)
     return best.groupBy(*keys).pivot("_side", list(sides)).agg(

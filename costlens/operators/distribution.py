@@ -143,18 +143,17 @@ def reason_shares(lines: DataFrame, key: Sequence[str] = ("bill_to_customer_id",
     """Share of returned quantity by reason, one `<reason>_pct` column per reason.
 
     A positive or absent reason sum counts as 0; the shares divide by the
-    key's total over reasons and are null when that total is 0.
+    key's total over all reasons, listed or not, and are null when that total
+    is 0.
     """
     qty = F.when(_is_return(), F.col("ship_qty")).otherwise(F.lit(0))
     reason = F.coalesce(F.col("return_code_broad"), F.lit("UNKNOWN"))
-    sums = lines.groupBy(*key).agg(
-        *[F.sum(F.when(reason == r, qty)).alias(f"_s{i}") for i, r in enumerate(reasons)]
-    )
-    parts = {f"_s{i}": F.when(F.col(f"_s{i}") < 0, F.col(f"_s{i}")).otherwise(F.lit(0)).cast("double")
-             for i in range(len(reasons))}
-    sums = sums.withColumns(parts)
-    total = sum((F.col(f"_s{i}") for i in range(1, len(reasons))), F.col("_s0"))
-    sums = sums.withColumn("_total", total)
+    per_reason = lines.groupBy(*key, reason.alias("_reason")).agg(F.sum(qty).alias("_qty"))
+    part = F.when(F.col("_qty") < 0, F.col("_qty")).otherwise(F.lit(0))
+    sums = per_reason.groupBy(*key).agg(
+        F.sum(part).cast("double").alias("_total"),
+        *[F.coalesce(F.sum(F.when(F.col("_reason") == r, part)), F.lit(0)).cast("double").alias(f"_s{i}")
+          for i, r in enumerate(reasons)])
     out = [*key]
     for i, r in enumerate(reasons):
         name = r.lower().replace(" ", "_").replace("/", "_") + "_pct"

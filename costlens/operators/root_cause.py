@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import spec
-from costlens.functions import join_keys, round_half_up
+from costlens.functions import join_keys
 from costlens.operators.distribution import peer_deviation
 from costlens.operators.quantiles import lower_quantiles, quantile_columns
 from costlens.runtime import materialize
@@ -149,11 +149,6 @@ def extreme_cases(candidates: DataFrame, p: Fraction = Fraction(99, 100)) -> Dat
     return candidates.where(F.col("cost") > F.lit(cut))
 
 
-def _score(c: Column) -> Column:
-    """Scores compared with cuts are rounded to 10 places, so summation order cannot flip a comparison."""
-    return round_half_up(c, 10)
-
-
 def priority_cases(summary: DataFrame, monthly: DataFrame, mode_name: str, min_sales: float = 1000.0,
                    floor_share: float = 0.6, final_cut: Fraction = Fraction(30, 100)) -> DataFrame:
     """High-priority entities of one mode, with rate, cost and both scores."""
@@ -175,7 +170,7 @@ def priority_cases(summary: DataFrame, monthly: DataFrame, mode_name: str, min_s
     sd_r, sd_c = sds.get("r") or 0.0, sds.get("c") or 0.0
     w1 = 0.5 if sd_r + sd_c == 0 else sd_c / (sd_c + sd_r)
     composite = (F.lit(1.0) + F.lit(w1) * F.col("Zrate")) * (F.lit(1.0) + F.lit(1.0 - w1) * F.col("Zcost"))
-    scored = materialize(trimmed.withColumn("composite_score", _score(composite)))
+    scored = materialize(trimmed.withColumn("composite_score", composite))
 
     stage = lower_quantiles(scored, [PEER], "composite_score", [mode.stage_cut]).select(
         PEER, F.col("composite_score").alias("_stage_cut")
@@ -189,7 +184,7 @@ def priority_cases(summary: DataFrame, monthly: DataFrame, mode_name: str, min_s
     final = (F.lit(1.0) + F.col("Zrate")) * (F.lit(1.0) + F.col("Zcost"))
     for dev in mode.deviations:
         final = final * (F.lit(1.0) + F.col(f"Z{dev}"))
-    survivors = materialize(survivors.withColumn("final_multiplicative_score", _score(final)))
+    survivors = materialize(survivors.withColumn("final_multiplicative_score", final))
 
     cut = global_cut(survivors, "final_multiplicative_score", final_cut)
     ranked = survivors.where(F.col("final_multiplicative_score") >= F.lit(cut))

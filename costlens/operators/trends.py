@@ -4,7 +4,8 @@ Per key and metric, lines are summed to calendar months; each month is
 compared with the previous month present (gaps are not filled).  A month
 worsens when its absolute total grows and improves when it shrinks.  The
 worst month has the lowest signed total (costs are negative), the best the
-highest; null totals are skipped and ties go to the earliest month.  The
+highest; null totals are skipped and ties go to the earliest month.  Totals
+are decimal sums, so equal months compare as equal.  The
 window runs over one row per key, metric and month, never over lines.
 """
 
@@ -33,7 +34,8 @@ def month_trends(lines: DataFrame, keys: Sequence[str], metrics: Sequence[str],
     keys = list(keys)
     dated = lines.withColumn("_month", F.trunc(date_col, "month"))
     longed = long_metrics(dated, [*keys, "_month"], metrics)
-    monthly = longed.groupBy(*keys, "metric", "_month").agg(F.sum("value").alias("_total"))
+    monthly = longed.groupBy(*keys, "metric", "_month").agg(
+        F.sum(F.col("value").cast("decimal(28,10)")).alias("_total"))
     order = Window.partitionBy(*keys, "metric").orderBy("_month")
     prev = F.lag("_total").over(order)
     monthly = monthly.withColumn("_prev", prev)
@@ -57,9 +59,9 @@ def month_trends(lines: DataFrame, keys: Sequence[str], metrics: Sequence[str],
         out += [
             F.coalesce(F.col(f"{m}_worsening"), F.lit(0)).alias(f"months_worsening_perf_{m}"),
             month_label(F.col(f"{m}_worst.m")).alias(f"worst_month_{m}"),
-            F.col(f"{m}_worst.t").alias(f"worst_month_{m}_value"),
+            F.col(f"{m}_worst.t").cast("double").alias(f"worst_month_{m}_value"),
             F.coalesce(F.col(f"{m}_improving"), F.lit(0)).alias(f"months_improving_perf_{m}"),
             month_label(F.col(f"{m}_best.m")).alias(f"best_month_{m}"),
-            F.col(f"{m}_best.t").alias(f"best_month_{m}_value"),
+            F.col(f"{m}_best.t").cast("double").alias(f"best_month_{m}_value"),
         ]
     return wide.select(*out)

@@ -181,7 +181,7 @@ def nearest_percentile_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     overall, cohort = B.percentile_grids(weighted)
     targets = cohort.where(F.col("percentile") == "p90").select("metric", "cohort", F.col("value").alias("target"))
     sides = {"_p90": ({}, "p90")}
-    best = B.nearest_benchmarks(overall, cohort, sides, digits=12, keys=("metric", "cohort", "order_type"),
+    best = B.nearest_benchmarks(overall, cohort, sides, digits=None, keys=("metric", "cohort", "order_type"),
                                 match=("metric", "order_type"), with_label=True)
     out = join_keys(targets, best.drop("order_type"), ["metric", "cohort"], "left")
     return out.select("metric", "cohort", "target", F.col("_p90_percentile").alias("final_percentile"),

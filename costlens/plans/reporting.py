@@ -329,6 +329,8 @@ def dq_report(spark: SparkSession, data_dir: str, table: str = T_SALES_METRIC) -
         T_SALES_METRIC: lambda lines: sales_metrics(lines, load_date),
         T_DIMENSIONS: lambda lines: dimensions(lines, load_date),
         T_BENCHMARK: lambda lines: benchmark_table(lines, load_date),
+        T_RF: lambda lines: breach_table(lines, materialize(benchmark_table(lines, load_date)), "bad", load_date,
+                                         scored=False),
     }
     built = materialize(builders[table](metric_lines(spark, data_dir)))
     report, _, _ = check_table(built, table, rules_table(spark, data_dir), load_date)

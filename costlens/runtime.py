@@ -166,7 +166,7 @@ class TableStore:
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> str:
-        """Write a new version; 'append' carries the current rows forward."""
+        """Write a new version; 'append' adds files to the current one if its columns are the same."""
         if mode not in ("overwrite", "append", "ignore", "error", "errorifexists"):
             raise ValueError(f"unknown write mode {mode!r}")
         current = self.location(name)
@@ -176,7 +176,12 @@ class TableStore:
             if mode in ("error", "errorifexists"):
                 raise FileExistsError(f"table {name!r} already exists")
             if mode == "append":
-                df = self.spark.read.parquet(current).unionByName(df, allowMissingColumns=True)
+                rows = self.spark.read.parquet(current)
+                if rows.dtypes == df.select(*[c for c in rows.columns if c in df.columns]).dtypes and len(
+                        rows.columns) == len(df.columns) and not partition_by:
+                    df.select(*rows.columns).write.mode("append").parquet(current)
+                    return current
+                df = rows.unionByName(df, allowMissingColumns=True)
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         target = f"{self.root}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("error")
