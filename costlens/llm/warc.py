@@ -58,12 +58,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     body = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), body.alias("body"),
                         F.sha2(body.cast("binary"), 256).alias("digest"))
-    first = (pages.select(F.col(id_col).cast("bigint").alias("id"), F.sha2(body.cast("binary"), 256).alias("digest"),
-                          F.octet_length(body).alias("bytes"))
-             .where(F.col("bytes") >= REVISIT_BYTES)
-             .groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    light = rows.select("id", "digest", F.octet_length("body").alias("bytes")).where(F.col("bytes") >= REVISIT_BYTES)
+    first = (light.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
              .where("copies > 1").select("digest", "first"))
-    again = F.col("first").isNotNull() & (F.col("first") != F.col("id"))
+    # Stored first, the list of revisits has a known size: payloads are only shuffled if it is too long to broadcast.
+    revisits = materialize(light.join(first, "digest").where("id != first").select("id", "first"))
+    again = F.col("first").isNotNull()
     block = F.when(again, F.lit(_HTTP)).otherwise(F.concat(F.lit(_HTTP), F.col("body")))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
@@ -79,7 +79,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         _header("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
     # The text writer puts the end mark of a record between and after rows, which makes each part file an archive.
-    (rows.join(first, "digest", "left").select(record.alias("value"))
+    (rows.join(revisits, "id", "left").select(record.alias("value"))
      .write.mode("error").option("lineSep", RECORD_END).text(path))
 
 
