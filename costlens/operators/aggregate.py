@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from costlens import spec
 from costlens.functions import decode_indicator, join_keys, round_half_up
-from costlens.operators.quantiles import SMALL_GROUP_ROWS, lower_quantiles
+from costlens.operators.quantiles import lower_quantiles
 
 ALL_PERIODS = "All"
 
@@ -47,18 +47,13 @@ def period_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], pe
 
 
 def period_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], period_col: str = "fiscal_year",
-                   all_label: str = ALL_PERIODS, exact: bool = True, digits: int = 4,
-                   small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                   all_label: str = ALL_PERIODS, exact: bool = True, digits: int = 4) -> DataFrame:
     """Lower median of each metric per key and period, plus `All`, as `<m>_median`.
 
-    Each line is counted under its period and under `All`.  Exact medians:
-    groups of at most `small_group_rows` lines (nearly all of them) get all
-    their medians from one wide aggregate of `percentile_disc(0.5)`, exact
-    for the one-half fraction and partial before the shuffle; the few larger
-    groups, whose key set is bounded and broadcast, are unpivoted and go
-    through the distributed quantile operator, so no hot group lands in one
-    task.  `exact=False` uses `percentile_approx` in the grouping-sets
-    aggregate instead, a single approximate pass.
+    Each line is counted under its period and under `All`.  Exact medians come
+    from the distributed quantile operator, for all metrics in one pass; a
+    group whose metrics are all null gives no row.  `exact=False` uses
+    `percentile_approx` in the grouping-sets aggregate instead.
     """
     keys = list(keys)
     if not exact:
@@ -69,26 +64,15 @@ def period_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], p
         )
     period = F.col(period_col).cast("string")
     levels = F.when(period.isNull(), F.array(F.lit(all_label))).otherwise(F.array(period, F.lit(all_label)))
-    rows = df.select(*keys, F.explode(levels).alias(period_col), *[F.col(m).cast("double").alias(m) for m in metrics])
     groups = [*keys, period_col]
-    rows = rows.withColumn("_g", F.struct(*groups))
-    big = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > small_group_rows).select("_g")
-    small_rows = rows.join(F.broadcast(big), "_g", "left_anti")
-    big_rows = rows.join(F.broadcast(big), "_g", "left_semi")
-
-    medians = [
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{m}`)").alias(m) for m in metrics
-    ]
-    small = small_rows.groupBy(*groups).agg(*medians)
-
-    longed = big_rows.unpivot(groups, list(metrics), "_metric", "_value").where(F.col("_value").isNotNull())
-    med = lower_quantiles(longed, [*groups, "_metric"], "_value", [Fraction(1, 2)], small_group_rows=0)
-    large = med.groupBy(*groups).pivot("_metric", list(metrics)).agg(F.first("_value"))
-
-    both = small.unionByName(large, allowMissingColumns=True)
-    return both.select(
-        *groups, *[round_half_up(F.col(m), digits).alias(f"{m}_median") for m in metrics]
-    )
+    values = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("metric"), F.col(m).cast("double").alias("value")) for i, m in enumerate(metrics)]))
+    rows = df.select(*keys, levels.alias(period_col), values.alias("_v")).where("_v.value is not null").select(
+        *keys, F.explode(period_col).alias(period_col), "_v.metric", "_v.value")
+    med = lower_quantiles(rows, [*groups, "metric"], "value", [Fraction(1, 2)])
+    return med.groupBy(*groups).agg(*[
+        round_half_up(F.max(F.when(F.col("metric") == i, F.col("value"))), digits).alias(f"{m}_median")
+        for i, m in enumerate(metrics)])
 
 
 STATS = ("median", "mean", "max", "min", "count")

@@ -4,25 +4,23 @@
 group's total weight (nulls ignored); with unit weights this is the value of
 rank `ceil(p * n)`.  It is always a value of the data, never interpolated.
 
-The exact operator never gathers a whole group into one task:
-
-1. values are pre-aggregated to one row per (group, value) with summed
-   weight, so repeated values cost nothing downstream;
-2. each value falls in a fine bucket `signum(v) * floor(K * log1p(|v|))`.
-   The function is monotone (the JVM's logarithm is semi-monotonic), so
-   buckets are ordered like their values, and it depends on the value
-   alone, so a recomputed task lands every value in the same bucket;
-3. bucket totals (a small table: at most a few thousand rows per group)
-   get running offsets per group, which locate the bucket holding each
-   target rank;
+The exact operator treats groups of every size alike and never gathers one
+into a task:
+
+1. equal values of a group are combined to one row with their summed weight,
+   first within each input partition, so repeated values are hardly shuffled;
+2. each value falls in a bucket by its sign and the logarithm of its size.
+   Buckets are ordered like their values and equally fine at every scale, also
+   near zero; zero has its own.  They depend on the value alone, so a
+   recomputed task lands every value in the same bucket;
+3. bucket totals get running offsets per group, which locate the bucket that
+   holds each target rank;
 4. only the values of those buckets are sorted, each bucket on its own,
    and the row where the cumulative weight crosses `p * total` is the
    answer.  The crossing test is done in integers
    (`prev * D < k * total <= cum * D` for `p = k / D`), so it is exact.
 
-A hot group is thus spread over its buckets; only the buckets that hold a
-requested rank are sorted.  The approximate operator is one
-`percentile_approx` aggregate.
+The approximate operator is one `percentile_approx` aggregate.
 """
 
 from __future__ import annotations
@@ -36,8 +34,8 @@ from pyspark.sql import functions as F
 
 from costlens.runtime import materialize
 
-
-BUCKETS_PER_E = 1024
+#: Buckets between a value and its double.
+BUCKETS_PER_OCTAVE = 64
 
 
 def _fractions(probs: Sequence[Fraction | float | int | str]) -> list[Fraction]:
@@ -52,13 +50,12 @@ def _fractions(probs: Sequence[Fraction | float | int | str]) -> list[Fraction]:
     return out
 
 
-def value_bucket(v: Column, per_e: int = BUCKETS_PER_E) -> Column:
-    """Monotone bucket of a numeric value: signum(v) * floor(per_e * ln(1 + |v|))."""
+def value_bucket(v: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
+    """Monotone bucket of a numeric value: its sign times the scaled logarithm of its size; NaN comes last."""
     x = v.cast("double")
-    return (F.signum(x) * F.floor(F.lit(float(per_e)) * F.log1p(F.abs(x)))).cast("long")
-
-
-SMALL_GROUP_ROWS = 1_000_000
+    # The smallest positive double is 2 ** -1074, so every size but zero has a positive bucket.
+    size = F.floor((F.log2(F.abs(x)) + 1075) * per_octave)
+    return F.when(F.isnan(x), F.lit((1 << 63) - 1)).when(x > 0, size).when(x < 0, -size).otherwise(F.lit(0))
 
 
 def lower_quantiles(
@@ -67,8 +64,7 @@ def lower_quantiles(
     value_col: str,
     probs: Sequence[Fraction | float],
     weight_col: str | None = None,
-    small_group_rows: int = SMALL_GROUP_ROWS,
-    buckets_per_e: int = BUCKETS_PER_E,
+    buckets_per_octave: int = BUCKETS_PER_OCTAVE,
     index_col: str = "q_index",
 ) -> DataFrame:
     """Exact weighted lower quantiles of a numeric column.
@@ -78,38 +74,26 @@ def lower_quantiles(
     position of the fraction in `probs`.  Groups without a non-null value (or
     with zero total weight) give no rows.  Weights must be non-negative
     integers.  Null group keys form their own groups.
-
-    Groups are routed by size.  Groups of at most `small_group_rows` rows
-    are ranked with one window over the group (a single shuffle; no task
-    holds more than that many rows of one group).  Larger groups, at most
-    `rows / small_group_rows` of them, so their key set is small enough to
-    broadcast, take the bucketed path that spreads a group over many tasks.
-
-    The narrow (group, value, weight) input is materialized once, since the
-    size count and both paths read it: upstream work runs once and the
-    plans of the paths stay small.
     """
     fracs = _fractions(probs)
     denom = math.lcm(*[f.denominator for f in fracs])
-    nums = [int(f * denom) for f in fracs]
     group_cols = list(group_cols)
+    d = F.lit(denom).cast("long")
+    ks_all = F.array(*[F.lit(int(f * denom)).cast("long") for f in fracs])
 
-    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    group = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("_all"))
-    base = materialize(
-        df.where(F.col(value_col).isNotNull())
-        .select(group.alias("_g"), F.col(value_col), weight.alias("_w"))
-        .where(F.col("_w") > 0)
-    )
-    big = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > small_group_rows).select("_g")
-    small_rows = base.join(F.broadcast(big), "_g", "left_anti")
-    big_rows = base.join(F.broadcast(big), "_g", "left_semi")
-    if weight_col is None and all(_dyadic(f) for f in fracs):
-        small = _discrete(small_rows, value_col, fracs, nums)
-    else:
-        small = _windowed(small_rows, value_col, denom, nums)
-    found = small.unionByName(_bucketed(big_rows, value_col, denom, nums, buckets_per_e))
-    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
+    values = materialize(value_weights(df, group_cols, value_col, weight_col)
+                         .withColumn("_b", value_bucket(F.col(value_col), buckets_per_octave)))
+    in_group = Window.partitionBy("_g")
+    up_to = in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = values.groupBy("_g", "_b").agg(F.sum("_w").alias("_bw")).select(
+        "_g", "_b", (F.sum("_bw").over(up_to) - F.col("_bw")).alias("_off"), F.sum("_bw").over(up_to).alias("_end"),
+        F.sum("_bw").over(in_group).alias("_tot"))
+    targets = buckets.select("_g", "_b", "_off", "_tot", _crossed(F.col("_off"), F.col("_end"), F.col("_tot"), d, ks_all)
+                             .alias("_ks")).where(F.size("_ks") > 0)
+    in_bucket = Window.partitionBy("_g", "_b").orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = values.join(targets, ["_g", "_b"]).withColumn("_cum", F.col("_off") + F.sum("_w").over(in_bucket))
+    found = _hits(ranked, value_col, F.col("_cum") - F.col("_w"), F.col("_cum"), d, F.col("_ks"))
     return found.select("_g", F.explode("_hit").alias("_k"), value_col).select(
         *[F.col("_g").getField(c).alias(c) for c in group_cols],
         (F.array_position(ks_all, F.col("_k")) - 1).cast("int").alias(index_col),
@@ -117,48 +101,12 @@ def lower_quantiles(
     )
 
 
-def _dyadic(f: Fraction) -> bool:
-    """True when f has a power-of-two denominator, so f * n is exact in floating point."""
-    return f.denominator & (f.denominator - 1) == 0
-
-
-def _discrete(rows: DataFrame, value_col: str, fracs: list[Fraction], nums: list[int]) -> DataFrame:
-    """Small groups, unit weights, dyadic fractions: Spark's `percentile_disc` in one aggregate.
-
-    `percentile_disc(p)` is the smallest value whose cumulative share reaches
-    p; for power-of-two denominators that share comparison is exact, so it
-    equals Q(p).  The aggregate is partial before the shuffle.
-    """
-    aggs = [
-        F.expr(f"percentile_disc({float(f)!r}) WITHIN GROUP (ORDER BY `{value_col}`)").alias(f"_q{i}")
-        for i, f in enumerate(fracs)
-    ]
-    per_group = rows.groupBy("_g").agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(k).cast("long").alias("k"), F.col(f"_q{i}").alias("v")) for i, k in enumerate(nums)
-    ]))
-    longed = per_group.select("_g", stacked.alias("_s"))
-    return longed.groupBy("_g", F.col("_s.v").alias(value_col)).agg(F.collect_list("_s.k").alias("_hit"))
-
-
-def _windowed(rows: DataFrame, value_col: str, denom: int, nums: list[int]) -> DataFrame:
-    """Small groups: cumulative weight per distinct value with one window over the group.
-
-    The rows are shuffled once by group; the per-value aggregate and the
-    window both reuse that partitioning, and one sort serves the window.
-    """
-    d = F.lit(denom).cast("long")
-    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
-    values = rows.repartition("_g").groupBy("_g", value_col).agg(F.sum("_w").alias("_w"))
-    by_value = Window.partitionBy("_g").orderBy(value_col)
-    ranked = values.select(
-        "_g",
-        value_col,
-        "_w",
-        F.sum("_w").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_w").over(Window.partitionBy("_g")).alias("_tot"),
-    )
-    return _hits(ranked, value_col, F.col("_cum") - F.col("_w"), F.col("_cum"), d, ks_all)
+def value_weights(df: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str | None = None) -> DataFrame:
+    """(_g, value, _w): the summed weight of every distinct value of a group, the group as a struct."""
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("_all"))
+    rows = df.where(F.col(value_col).isNotNull()).select(group.alias("_g"), F.col(value_col), weight.alias("_w"))
+    return rows.where(F.col("_w") > 0).groupBy("_g", value_col).agg(F.sum("_w").alias("_w"))
 
 
 def _hits(ranked: DataFrame, value_col: str, prev: Column, cum: Column, d: Column, ks: Column) -> DataFrame:
@@ -176,43 +124,6 @@ def _hits(ranked: DataFrame, value_col: str, prev: Column, cum: Column, d: Colum
     return spanning.select("_g", value_col, hit.alias("_hit")).where(F.size("_hit") > 0)
 
 
-def _bucketed(rows: DataFrame, value_col: str, denom: int, nums: list[int], buckets_per_e: int) -> DataFrame:
-    """Large groups: monotone value buckets, bucket offsets, sorting only the target buckets.
-
-    The rows are shuffled once by (group, bucket); the value aggregate, the
-    bucket totals, the join with the target buckets and the in-bucket window
-    reuse that partitioning.
-    """
-    d = F.lit(denom).cast("long")
-    ks_all = F.array(*[F.lit(k).cast("long") for k in nums])
-    placed = rows.withColumn("_b", value_bucket(F.col(value_col), buckets_per_e)).repartition("_g", "_b")
-    values = placed.groupBy("_g", "_b", value_col).agg(F.sum("_w").alias("_w"))
-
-    buckets = values.groupBy("_g", "_b").agg(F.sum("_w").alias("_bw"))
-    in_group = Window.partitionBy("_g")
-    buckets = buckets.withColumns(
-        {
-            "_off": F.coalesce(
-                F.sum("_bw").over(in_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0).cast("long"),
-            ),
-            "_tot": F.sum("_bw").over(in_group),
-        }
-    )
-    end = F.col("_off") + F.col("_bw")
-    targets = (
-        buckets.select("_g", "_b", "_off", "_tot", _crossed(F.col("_off"), end, F.col("_tot"), d, ks_all)
-                       .alias("_ks"))
-        .where(F.size("_ks") > 0)
-    )
-    picked = values.join(targets, ["_g", "_b"], "inner")
-    in_bucket = Window.partitionBy("_g", "_b").orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = picked.withColumn("_cum", F.col("_off") + F.sum("_w").over(in_bucket))
-    return _hits(ranked, value_col, F.col("_cum") - F.col("_w"), F.col("_cum"), d, F.col("_ks"))
-
-
 def _crossed(start: Column, stop: Column, total: Column, d: Column, ks: Column) -> Column:
     """The numerators k in `ks` with start * d < k * total <= stop * d.
 

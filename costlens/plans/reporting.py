@@ -88,14 +88,14 @@ SALES_KEYS = [*spec.GRAIN, "order_type"]
 STRING_KEYS = [c for c in SALES_KEYS if c not in spec.INDICATORS]
 
 
-def sales_metrics(lines: DataFrame, load_date: str, exact: bool = True) -> DataFrame:
+def sales_metrics(lines: DataFrame, load_date: str) -> DataFrame:
     """t_sales_metric: medians and totals per grain and order type, by fiscal year and 'All'."""
     keyed = fill_unknown(decode_grain(lines), STRING_KEYS)
     sums = [F.round(F.sum(m), 0).cast("decimal(38,0)").alias(f"{m}_sum") for m in spec.BASE_MEASURES]
     sums.append(F.round(F.sum(spec.POUNDS), 0).cast("decimal(38,0)").alias("order_qty_lbs"))
     sums.append(F.count(F.lit(1)).alias("order_frequency"))
     totals = period_totals(keyed, SALES_KEYS, sums)
-    medians = period_medians(keyed, SALES_KEYS, spec.ANALYSED_METRICS, exact=exact)
+    medians = period_medians(keyed, SALES_KEYS, spec.ANALYSED_METRICS)
     keys = [*SALES_KEYS, "fiscal_year"]
     joined = totals.join(medians, keys, "left")
     median_cols = [f"{m}_median" for m in spec.ANALYSED_METRICS]
@@ -184,10 +184,8 @@ def sales_metrics_table(spark: SparkSession, data_dir: str, triggered_on: str |
 
 def sales_metrics_approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """t_sales_metric medians computed with one approximate pass per group."""
-    load_date = stamp(spark, data_dir, None)
-    table = sales_metrics(metric_lines(spark, data_dir), load_date, exact=False)
-    keys = [*SALES_KEYS, "fiscal_year"]
-    return table.select(*keys, *[f"{m}_median" for m in spec.ANALYSED_METRICS])
+    keyed = fill_unknown(decode_grain(metric_lines(spark, data_dir)), STRING_KEYS)
+    return period_medians(keyed, SALES_KEYS, spec.ANALYSED_METRICS, exact=False)
 
 
 def dimensions_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,

@@ -227,12 +227,9 @@ def test_group_statistics(spark):
     assert out["b"]["cost_to_serve_median"] is None
 
 
-def test_period_medians_route_big_groups_exactly(spark):
+def test_period_medians_of_small_and_big_groups(spark):
     rows = [("hot", 2024, float(v % 17)) for v in range(300)] + [("cold", 2024, float(v)) for v in (5, 1, 3)]
     df = spark.createDataFrame(rows, "k string, fiscal_year int, m double")
-    routed = {(r["k"], r["fiscal_year"]): r["m_median"]
-              for r in A.period_medians(df, ["k"], ["m"], small_group_rows=10).collect()}
-    plain = {(r["k"], r["fiscal_year"]): r["m_median"] for r in A.period_medians(df, ["k"], ["m"]).collect()}
+    got = {(r["k"], r["fiscal_year"]): r["m_median"] for r in A.period_medians(df, ["k"], ["m"]).collect()}
     hot = sorted(float(v % 17) for v in range(300))
-    assert routed == plain
-    assert routed[("hot", "All")] == hot[149] and routed[("cold", "2024")] == 3.0
+    assert got == {("hot", y): hot[149] for y in ("2024", "All")} | {("cold", y): 3.0 for y in ("2024", "All")}

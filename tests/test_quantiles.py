@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 from fractions import Fraction
 
-from costlens.operators.quantiles import approx_lower_quantiles, lower_quantiles
+from costlens.operators.quantiles import approx_lower_quantiles, lower_quantiles, value_bucket, value_weights
 
 
 def brute(values, weights, p):
@@ -42,10 +43,8 @@ def test_matches_brute_force_with_skew_and_nulls(spark):
             rows.append((g, v, rng.randint(1, 8)))
     df = spark.createDataFrame(rows, "g string, v double, w int")
     probs = [Fraction(i, 20) for i in range(1, 20)] + [Fraction(1, 3), Fraction(99, 100), Fraction(1, 1)]
-    for limit in (0, 10**9):
-        out = lower_quantiles(df, ["g"], "v", probs, weight_col="w", small_group_rows=limit).collect()
-        got = {(r["g"], r["q_index"]): r["v"] for r in out}
-        _check(got, rows, probs)
+    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w").collect()
+    _check({(r["g"], r["q_index"]): r["v"] for r in out}, rows, probs)
 
 
 def _check(got, rows, probs):
@@ -61,8 +60,8 @@ def test_independent_of_partitioning(spark):
     rows = [(i % 3, float((i * 37) % 101)) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [Fraction(1, 4), Fraction(3, 4)]
-    a = sorted(lower_quantiles(df, ["g"], "v", probs, buckets_per_e=2).collect())
-    b = sorted(lower_quantiles(df.repartition(13), ["g"], "v", probs, buckets_per_e=4096).collect())
+    a = sorted(lower_quantiles(df, ["g"], "v", probs, buckets_per_octave=1).collect())
+    b = sorted(lower_quantiles(df.repartition(13), ["g"], "v", probs, buckets_per_octave=4096).collect())
     assert a == b
 
 
@@ -82,11 +81,11 @@ def test_negative_zero_and_decimal_values(spark):
         assert out[i] == brute(vals, [1] * len(vals), p)
 
 
-def test_mixed_routing_small_and_big_groups(spark):
+def test_small_and_big_groups_together(spark):
     rows = [("hot", float(i % 97), 1 + i % 3) for i in range(2000)] + [("cold", float(i), 1) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, v double, w int")
     probs = [Fraction(1, 4), Fraction(1, 2), Fraction(99, 100)]
-    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w", small_group_rows=100).collect()
+    out = lower_quantiles(df, ["g"], "v", probs, weight_col="w").collect()
     got = {(r["g"], r["q_index"]): r["v"] for r in out}
     for g in ("hot", "cold"):
         vs = [r[1] for r in rows if r[0] == g]
@@ -107,3 +106,28 @@ def test_dyadic_fractions_on_many_small_groups(spark):
     for g, vs in groups.items():
         for i, p in enumerate(probs):
             assert got[(g, i)] == brute(vs, [1] * len(vs), p)
+
+
+def test_large_group_with_many_zeros_and_tiny_values(spark):
+    rng = random.Random(3)
+    values = [0.0] * 30_000 + [rng.choice((-1, 1)) * 10 ** rng.uniform(-12, 6) for _ in range(30_000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = [Fraction(i, 100) for i in (1, 10, 25, 30, 50, 70, 75, 90, 99)]
+    got = {r["q_index"]: r["v"] for r in lower_quantiles(df, [], "v", probs).collect()}
+    ordered = sorted(values)
+    assert got == {i: ordered[math.ceil(p * len(values)) - 1] for i, p in enumerate(probs)}
+
+
+def test_equal_values_are_combined_before_the_shuffle(spark):
+    df = spark.range(100).selectExpr("id % 2 as g", "cast(id % 5 as double) as v")
+    plan = value_weights(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan.partition("Exchange")[2]
+    assert "broadcast" not in plan.lower()
+
+
+def test_buckets_are_ordered_like_values(spark):
+    values = [float("-inf"), -1e300, -2.5, -1e-9, -5e-324, 0.0, 5e-324, 1e-300, 1e-9, 0.5, 3.0, 1e300, float("inf"), float("nan")]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v double")
+    found = [r[0] for r in df.orderBy("i").select(value_bucket(df["v"])).collect()]
+    assert found == sorted(found)
+    assert found[5] == 0 and found[4] < 0 < found[6]
