@@ -151,6 +151,11 @@ class TableStore:
                     out.append(p.toString())
         return sorted(out)
 
+    def names(self, folder: str) -> list[str]:
+        """Names of the tables in a folder of the store, sorted."""
+        fs, jpath = _fs(self.spark, f"{self.root}/{folder}")
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 

@@ -2,12 +2,12 @@
 
 Extract files are read as a file stream (any arrival order, late lines
 included, nothing dropped for lateness).  Each job keeps its progress in a
-streaming checkpoint folder, so a stopped job restarts where it left off;
-every write into the curated tables is an idempotent upsert, so a
-micro-batch replayed after a failure changes nothing.
+streaming checkpoint folder, so a stopped job restarts where it left off.
 
-Tables live in a `TableStore`: each upsert writes a new version and then
-makes it current, so the version being read is never rewritten.
+Every micro-batch is stored on its own, in a `TableStore` table named by its
+number, and only holds what the batch changed.  A batch that is replayed after
+a failure takes the place of its first run.  Readers combine the batches.
+A store belongs to one checkpoint folder, which numbers its batches.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ CURRENT = "curated_sales_ledger"
 MONTHLY = "monthly_cost_totals"
 ENTITY_MONTHLY = "entity_monthly_summary"
 LINE = "invoice_id_line"
+BATCH = "batch"
+TOTALS = ["net_revenue", "cost_to_serve"]
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
@@ -46,89 +48,85 @@ def read_extracts(spark: SparkSession, source: str, table: str, files_per_batch:
     return reader.parquet(source)
 
 
-def current_version_updates(extracts: DataFrame) -> DataFrame:
-    """Streaming aggregate: per line, the latest extract's row and the extract times seen.
-
-    In update mode each micro-batch emits the full current state of the lines
-    it touched, so downstream upserts are idempotent.
-    """
-    cols = [c for c in extracts.columns if c != LINE]
-    return extracts.groupBy(LINE).agg(
-        F.max_by(F.struct(*cols), F.col("extract_timestamp")).alias("_row"),
-        F.collect_set("extract_timestamp").alias(SEEN),
-    ).select(LINE, *[F.col(f"_row.{c}").alias(c) for c in cols], F.array_sort(SEEN).alias(SEEN))
-
-
-def upsert(store: TableStore, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Replace the rows of `key` values present in `rows`; returns the new table."""
-    if store.exists(name):
-        old = store.read(name)
-        kept = old.join(rows.select(*key).distinct(), key, "left_anti") if key else old.limit(0)
-        new = kept.unionByName(rows, allowMissingColumns=True)
-    else:
-        new = rows
-    store.write(new, name)
-    return store.read(name)
-
-
-def _month_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(
-        F.col("l3_customer_name").alias("l3_customer"), F.trunc("invoice_date", "month").alias("invoice_month")
-    ).agg(
-        F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
-        F.sum("cost_to_serve").cast(MONEY).alias("cost_to_serve"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-
-
-def _month_key() -> F.Column:
-    """(customer, month) of a line as one struct; struct equality matches null customers."""
-    return F.struct(F.col("l3_customer_name").alias("l3_customer"),
-                    F.trunc("invoice_date", "month").alias("invoice_month"))
+def write_batch(store: TableStore, name: str, batch: int, rows: DataFrame) -> None:
+    """Store the rows of one batch of a table."""
+    store.write(rows.withColumn(BATCH, F.lit(batch).cast("long")), f"{name}/{batch:012d}")
 
 
-def _group_key(df: DataFrame) -> DataFrame:
-    return df.select(_month_key().alias("_k"))
+def read_batches(store: TableStore, name: str, upto: int | None = None) -> DataFrame | None:
+    """The rows of all batches of a table, or of those up to a number; None without any batch."""
+    batches = [b for b in store.names(name) if upto is None or int(b) <= upto]
+    paths = [store.location(f"{name}/{b}") for b in batches]
+    paths = [p for p in paths if p]
+    return store.spark.read.parquet(*paths) if paths else None
 
 
-def apply_current_batch(store: TableStore, changed: DataFrame, with_totals: bool) -> None:
-    """Upsert changed current versions, then recompute the monthly totals they touch.
-
-    A restated line can move between customer groups or months; both its old
-    and its new group are recomputed from the current versions, which
-    retracts the old amounts.  Totals are a function of the current table
-    alone, so replaying a batch gives the same totals.
+def latest_versions(extracts: DataFrame) -> DataFrame:
+    """Per line, the latest extract's row and the extract times seen; takes raw lines or earlier results."""
+    if SEEN not in extracts.columns:
+        extracts = extracts.withColumn(SEEN, F.array("extract_timestamp"))
+    cols = [c for c in extracts.columns if c not in (LINE, SEEN, BATCH)]
+    return extracts.groupBy(LINE).agg(
+        F.max_by(F.struct(*cols), F.col("extract_timestamp")).alias("_row"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(SEEN)))).alias(SEEN),
+    ).select(LINE, *[F.col(f"_row.{c}").alias(c) for c in cols], SEEN)
+
+
+def current_lines(store: TableStore) -> DataFrame:
+    """The curated ledger: the current version of every line."""
+    return latest_versions(read_batches(store, CURRENT))
+
+
+def _month_changes(store: TableStore, batch: int) -> DataFrame:
+    """What a batch adds to and takes from each month's totals, by comparing its lines before and after it."""
+    cols = [LINE, "extract_timestamp", "l3_customer_name", "invoice_date", *TOTALS]
+    upto = read_batches(store, CURRENT, batch).select(*cols, BATCH)
+    touched = upto.where(F.col(BATCH) == batch).select(LINE).distinct()
+    rows = upto.join(touched, LINE, "left_semi")
+    row = F.struct(*cols[2:])
+    old = F.col(BATCH) < batch
+    versions = rows.groupBy(LINE).agg(
+        F.max_by(row, F.col("extract_timestamp")).alias("after"),
+        F.max_by(F.when(old, row), F.when(old, F.col("extract_timestamp"))).alias("before"))
+    both = versions.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")),
+        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))).alias("v")).where("v.row is not null")
+    sums = []
+    for c in TOTALS:
+        amount = F.col(f"v.row.{c}")
+        sums.append(F.sum(F.when(F.col("v.sign") > 0, amount).otherwise(-amount)).cast(MONEY).alias(c))
+        sums.append(F.sum(F.when(amount.isNotNull(), F.col("v.sign"))).alias(f"{c}_known"))
+    return both.groupBy(F.col("v.row.l3_customer_name").alias("l3_customer"),
+                        F.trunc("v.row.invoice_date", "month").alias("invoice_month")).agg(
+        *sums, F.sum("v.sign").alias("lines"))
+
+
+def monthly_totals(store: TableStore) -> DataFrame:
+    """Revenue, cost and lines per customer group and month; a total without any known amount is null."""
+    sums = [F.when(F.sum(f"{c}_known") > 0, F.sum(c)).cast(MONEY).alias(c) for c in TOTALS]
+    return read_batches(store, MONTHLY).groupBy("l3_customer", "invoice_month").agg(
+        *sums, F.sum("lines").alias("lines")).where("lines > 0")
+
+
+def apply_current_batch(store: TableStore, extracts: DataFrame, batch: int, with_totals: bool) -> None:
+    """Store the lines of a batch and, if asked for, the changes they make to the monthly totals.
+
+    A restated line can move between customer groups or months: the changes
+    take its old amounts from the old group.  They depend on the batches up to
+    this one alone, so a replay after a stop between the two writes is right.
     """
-    changed = changed.persist()
-    before = store.read(CURRENT) if store.exists(CURRENT) else None
-    touched = _group_key(changed)
-    if before is not None:
-        touched = touched.unionByName(_group_key(before.join(changed.select(LINE), LINE, "left_semi")))
-    touched = touched.distinct()
-    current = upsert(store, CURRENT, changed, [LINE])
+    write_batch(store, CURRENT, batch, latest_versions(extracts))
     if with_totals:
-        affected = current.withColumn("_k", _month_key()).join(touched, "_k", "left_semi")
-        totals = _month_totals(affected)
-        keys = touched.select(F.col("_k.l3_customer").alias("l3_customer"),
-                              F.col("_k.invoice_month").alias("invoice_month"))
-        if store.exists(MONTHLY):
-            old = store.read(MONTHLY)
-            old = old.withColumn("_k", F.struct("l3_customer", "invoice_month")).join(
-                keys.select(F.struct("l3_customer", "invoice_month").alias("_k")), "_k", "left_anti"
-            ).drop("_k")
-            totals = old.unionByName(totals)
-        store.write(totals, MONTHLY)
-    changed.unpersist()
+        write_batch(store, MONTHLY, batch, _month_changes(store, batch))
 
 
 def run_current_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                        with_totals: bool = False, files_per_batch: int | None = None) -> None:
     """Consume every extract available under `source`, then stop (restartable)."""
-    updates = current_version_updates(read_extracts(spark, source, "sales_ledger", files_per_batch))
     query = (
-        updates.writeStream.outputMode("update")
+        read_extracts(spark, source, "sales_ledger", files_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: apply_current_batch(store, batch, with_totals))
+        .foreachBatch(lambda rows, batch: apply_current_batch(store, rows, batch, with_totals))
         .trigger(availableNow=True)
         .start()
     )
@@ -141,7 +139,7 @@ def ledger_stream_current(spark: SparkSession, data_dir: str, store_root: str |
     store = TableStore(spark, store_root or fresh_root(spark, "stream-current"))
     run_current_stream(spark, table_path(data_dir, "sales_ledger"), store,
                        checkpoint or stream_checkpoint(spark, f"current-{store.root.rsplit('/', 1)[-1]}"))
-    return store.read(CURRENT).select(
+    return current_lines(store).select(
         LINE, "extract_timestamp", "net_revenue", "cost_to_serve", F.size(SEEN).cast("long").alias("versions")
     )
 
@@ -153,7 +151,7 @@ def stream_monthly_cost_totals(spark: SparkSession, data_dir: str, store_root: s
     run_current_stream(spark, table_path(data_dir, "sales_ledger"), store,
                        checkpoint or stream_checkpoint(spark, f"monthly-{store.root.rsplit('/', 1)[-1]}"),
                        with_totals=True)
-    return store.read(MONTHLY).select("l3_customer", "invoice_month", "net_revenue", "cost_to_serve", "lines")
+    return monthly_totals(store).select("l3_customer", "invoice_month", "net_revenue", "cost_to_serve", "lines")
 
 
 ENTITY_KEY = ["invoice_month", *spec.ENTITY_KEY]
@@ -163,7 +161,7 @@ ENTITY_SUMS = ["Totalqty", "returnqty", "CostOfReturn", "Cost_to_Serve_Tiers_1_2
 
 def run_entity_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                       files_per_batch: int | None = None) -> None:
-    """Deduplicate lines across batches, aggregate per month and entity, upsert updated groups.
+    """Deduplicate lines across batches, aggregate per month and entity, store updated groups.
 
     `dropDuplicates` keeps the seen line ids in the state store, so a line
     delivered again in a later batch is not counted twice; the aggregate in
@@ -171,34 +169,30 @@ def run_entity_stream(spark: SparkSession, source: str, store: TableStore, check
     """
     lines = read_extracts(spark, source, "distribution_ledger", files_per_batch).dropDuplicates([LINE])
     monthly = entity_monthly_summary(lines).select(*ENTITY_KEY, *ENTITY_SUMS)
-    group = F.struct(*ENTITY_KEY)
-
-    def write(batch: DataFrame, _id: int) -> None:
-        keyed = batch.withColumn("_k", group)
-        if store.exists(ENTITY_MONTHLY):
-            old = store.read(ENTITY_MONTHLY).withColumn("_k", group)
-            rows = old.join(keyed.select("_k"), "_k", "left_anti").unionByName(keyed)
-        else:
-            rows = keyed
-        store.write(rows.drop("_k"), ENTITY_MONTHLY)
-
     query = (
         monthly.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(lambda rows, batch: write_batch(store, ENTITY_MONTHLY, batch, rows))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def entity_totals(store: TableStore) -> DataFrame:
+    """The latest totals of every month and entity."""
+    latest = read_batches(store, ENTITY_MONTHLY).groupBy(*ENTITY_KEY).agg(
+        F.max_by(F.struct(*ENTITY_SUMS), F.col(BATCH)).alias("sums"))
+    return latest.select(*ENTITY_KEY, "sums.*")
+
+
 def stream_entity_monthly_summary(spark: SparkSession, data_dir: str, store_root: str | None = None,
                                   checkpoint: str | None = None) -> DataFrame:
     """The monthly entity summary kept current from the streamed distribution ledger."""
     store = TableStore(spark, store_root or fresh_root(spark, "stream-entity"))
     run_entity_stream(spark, table_path(data_dir, "distribution_ledger"), store,
                       checkpoint or stream_checkpoint(spark, f"entity-{store.root.rsplit('/', 1)[-1]}"))
-    sums = store.read(ENTITY_MONTHLY)
+    sums = entity_totals(store)
     return sums.select(
         *ENTITY_KEY, *ENTITY_SUMS,
         safe_ratio("returnqty", "Totalqty", 100.0).alias("return_rate_pct"),
