@@ -64,15 +64,21 @@ def period_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], p
         )
     period = F.col(period_col).cast("string")
     levels = F.when(period.isNull(), F.array(F.lit(all_label))).otherwise(F.array(period, F.lit(all_label)))
-    groups = [*keys, period_col]
+    # Each line gives a row per metric and level, so a 128-bit digest stands for its keys until the medians are known.
+    # Hashes skip nulls; the flags keep keys apart that differ in where a null stands.
+    parts = [*map(F.col, keys), *[F.col(k).isNull() for k in keys]]
+    digests = {"_k1": F.xxhash64(*parts), "_k2": F.xxhash64(F.lit(1), *parts)}
+    lines = df.withColumns(digests)
     values = F.explode(F.array(*[
         F.struct(F.lit(i).alias("metric"), F.col(m).cast("double").alias("value")) for i, m in enumerate(metrics)]))
-    rows = df.select(*keys, levels.alias(period_col), values.alias("_v")).where("_v.value is not null").select(
-        *keys, F.explode(period_col).alias(period_col), "_v.metric", "_v.value")
-    med = lower_quantiles(rows, [*groups, "metric"], "value", [Fraction(1, 2)])
-    return med.groupBy(*groups).agg(*[
+    rows = lines.select(*digests, levels.alias("_period"), values.alias("_v")).where("_v.value is not null").select(
+        *digests, F.explode("_period").alias("_period"), "_v.metric", "_v.value")
+    med = lower_quantiles(rows, [*digests, "_period", "metric"], "value", [Fraction(1, 2)])
+    wide = med.groupBy(*digests, "_period").agg(*[
         round_half_up(F.max(F.when(F.col("metric") == i, F.col("value"))), digits).alias(f"{m}_median")
         for i, m in enumerate(metrics)])
+    return wide.join(lines.select(*digests, *keys).distinct(), list(digests)).select(
+        *keys, F.col("_period").alias(period_col), *[f"{m}_median" for m in metrics])
 
 
 STATS = ("median", "mean", "max", "min", "count")

@@ -233,3 +233,9 @@ def test_period_medians_of_small_and_big_groups(spark):
     got = {(r["k"], r["fiscal_year"]): r["m_median"] for r in A.period_medians(df, ["k"], ["m"]).collect()}
     hot = sorted(float(v % 17) for v in range(300))
     assert got == {("hot", y): hot[149] for y in ("2024", "All")} | {("cold", y): 3.0 for y in ("2024", "All")}
+
+
+def test_period_medians_keep_keys_with_nulls_apart(spark):
+    df = spark.createDataFrame([("a", None, 2024, 1.0), (None, "a", 2024, 9.0)], "k string, l string, fiscal_year int, m double")
+    got = {(r["k"], r["l"], r["fiscal_year"]): r["m_median"] for r in A.period_medians(df, ["k", "l"], ["m"]).collect()}
+    assert got == {("a", None, y): 1.0 for y in ("2024", "All")} | {(None, "a", y): 9.0 for y in ("2024", "All")}
