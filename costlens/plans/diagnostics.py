@@ -14,7 +14,9 @@ from costlens.functions import join_keys
 from costlens.functions.names import normalize_name
 from costlens.operators import distribution as D
 from costlens.operators import root_cause as RC
+from costlens.operators.price_versions import version_overrides
 from costlens.operators.quality import foreign_key_orphans
+from costlens.operators.ranking import profit_curve
 from costlens.runtime import materialize
 from costlens.sources.tables import read_table
 
@@ -181,6 +183,16 @@ def customer_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.period_rollup(lines(spark, data_dir))
 
 
+def customer_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few customers earn the enterprise profit, and how many erode it."""
+    return profit_curve(lines(spark, data_dir))
+
+
+def price_version_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price overrides made against each version of the price matrix."""
+    return version_overrides(lines(spark, data_dir), read_table(spark, data_dir, "price_class_matrix"))
+
+
 def canonical_distribution_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution ledger under canonical fact and dimension names, every row kept."""
     return D.canonical(ledger(spark, data_dir))

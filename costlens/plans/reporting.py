@@ -31,6 +31,7 @@ from costlens.operators.rfm import (
     breach_long,
     breach_measures,
     check_unique_benchmarks,
+    rf_scores,
     rf_segments,
     wide_benchmarks,
 )
@@ -264,6 +265,24 @@ def breach_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def breach_rf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and money of every grain's breaches with their scores, per benchmark and metric."""
+    lines = metric_lines(spark, data_dir)
+    bench = materialize(benchmark_table(lines, stamp(spark, data_dir, None)))
+    values = ["recency", "frequency", "monetary"]
+    out = None
+    for direction in ("bad", "good"):
+        attached = attach_benchmarks(breach_lines(lines), wide_benchmarks(bench, f"{direction}_benchmark"))
+        measures = breach_measures(attached, spec.GRAIN, spec.ANALYSED_METRICS, direction, monetary=True)
+        longed = breach_long(materialize(measures), spec.GRAIN, spec.ANALYSED_METRICS, values)
+        scored = rf_scores(longed.where(F.col("frequency") > 0)).select(
+            F.lit(direction).alias("direction"), "metric", *spec.GRAIN, *values, "R_score", "F_score",
+            F.concat(F.col("R_score").cast("string"), F.col("F_score").cast("string")).alias("RF_score"), "RF_segment",
+        )
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
 def rf_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach recency and frequency cut points at a one-percent rank error."""
     load_date = stamp(spark, data_dir, None)

@@ -114,6 +114,22 @@ def test_rf_cuts_and_scores(spark):
     assert seg[-1]["m_segment"] == "Champions"
 
 
+def test_rf_scores_of_tied_recencies(spark):
+    rows = [("a", "m", 0, 1), ("b", "m", 5, 2), ("c", "m", 5, 3), ("d", "m", 40, 3), ("e", "m", 0, 0)]
+    longed = spark.createDataFrame(rows, "g string, metric string, recency int, frequency long")
+    got = {r["g"]: (r["R_score"], r["F_score"], r["RF_segment"]) for r in R.rf_scores(longed).collect()}
+    assert [got[g][0] for g in "abcd"] == [3, 3, 3, 1]
+    assert got["e"] == (None, None, "NA")
+
+
+def test_breach_money_counts_breaching_lines_only(spark):
+    day = dt.date(2024, 1, 1)
+    lines = spark.createDataFrame([("g", day, 1.0, 5.0), ("g", day, 2.5, 5.0), ("g", day, 5.0, 5.0), ("g", day, None, 5.0)],
+                                  "g string, calendar_date date, m double, m_benchmark double")
+    row = R.breach_measures(lines, ["g"], ["m"], "bad", monetary=True).first()
+    assert (row["m_frequency"], row["m_monetary"]) == (2, 3.5)
+
+
 def test_no_breach_gives_defaults(spark):
     lines = spark.createDataFrame([("g", dt.date(2024, 1, 1), 5.0, 5.0)],
                                   "g string, calendar_date date, m double, m_benchmark double")
