@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from costlens import spec
 from costlens.functions import cohort_key
-from costlens.operators import quality
+from costlens.operators import opportunity, quality
 from costlens.operators.aggregate import decode_grain, fill_unknown, period_medians, period_totals
 from costlens.operators.benchmarks import benchmark_table
 from costlens.operators.cleanse import harmonize_dominant
@@ -283,6 +283,19 @@ def breach_rf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def benchmark_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money each customer and product type would gain at the bad and the good benchmark of each cost measure."""
+    lines = metric_lines(spark, data_dir)
+    bench = materialize(benchmark_table(lines, stamp(spark, data_dir, None)))
+    return opportunity.benchmark_gaps(breach_lines(lines), bench)
+
+
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's change in profit between the last two years, by volume, mix, price and cost."""
+    latest = sales_ledger(spark, data_dir).select(F.max("invoice_date")).scalar()
+    return opportunity.profit_bridge(metric_lines(spark, data_dir), latest)
+
+
 def rf_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach recency and frequency cut points at a one-percent rank error."""
     load_date = stamp(spark, data_dir, None)
