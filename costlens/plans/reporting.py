@@ -292,7 +292,7 @@ def benchmark_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's change in profit between the last two years, by volume, mix, price and cost."""
-    latest = sales_ledger(spark, data_dir).select(F.max("invoice_date")).scalar()
+    latest = current_lines(sales_ledger(spark, data_dir)).select(F.max("invoice_date")).scalar()
     return opportunity.profit_bridge(metric_lines(spark, data_dir), latest)
 
 
