@@ -1,14 +1,17 @@
-"""Documents that contain benchmark questions, also with other numbers, names and units.
+"""Documents that contain benchmark questions, also in other letter case or with other numbers, names and units.
 
 Texts become templates: numbers, capitalised words and units turn into typed
-placeholders.  Windows of template tokens are hash-joined with those of the
-benchmark, and the text around each hit is then aligned with the question.  A
-hit counts if the aligned run is long enough and its placeholders are filled
-consistently: equal values of the question stand for equal values in the text.
+placeholders.  In a second form, capitalised words stay words in any letter
+case.  Windows of both forms are hash-joined with those of the benchmark, and
+the text around each hit is then aligned with the question.  A hit counts if
+the aligned run is long enough and its placeholders are filled consistently:
+equal values of the question stand for equal values in the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ from costlens.runtime import materialize
 WINDOW = 8
 #: Tokens that must agree in a row; a shorter question must agree as a whole.
 MIN_RUN = 12
-#: Questions with fewer words outside placeholders are too common to tell apart.
+#: Runs with changed values need so many words outside placeholders, and questions so many besides numbers and units;
+#: with fewer they are too common to tell apart.
 MIN_WORDS = 4
 #: The benchmark's windows are sent to all workers up to so many rows, about 40 MB; beyond that, both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
@@ -37,20 +41,36 @@ def _tokens(text: Column) -> Column:
     return F.filter(split, lambda t: t != "")
 
 
+def _folded(token: Column) -> Column:
+    """The same for all letter cases, also where a capital has more than one small form."""
+    return F.lower(F.upper(token))
+
+
 def _codes(tokens: Column) -> Column:
-    """A hash per token, or the small number of its placeholder."""
+    """A hash per token in any letter case, or the small number of a number's or unit's placeholder."""
 
     def code(token: Column) -> Column:
-        small = F.lower(token)
-        first = F.substr(token, F.lit(1), F.lit(1))
-        return (F.when(first.between("0", "9"), F.lit(_NUMBER).cast("bigint"))
-                .when(first != F.substr(small, F.lit(1), F.lit(1)), F.lit(_NAME).cast("bigint"))
-                .when(small.isin(UNITS), F.lit(_UNIT).cast("bigint"))
-                .otherwise(F.xxhash64(small)))
+        return (F.when(F.substr(token, F.lit(1), F.lit(1)).between("0", "9"), F.lit(_NUMBER).cast("bigint"))
+                .otherwise(once(_folded(token), lambda small: F.when(small.isin(UNITS), F.lit(_UNIT).cast("bigint"))
+                                .otherwise(F.xxhash64(small)))))
 
     return F.transform(tokens, code)
 
 
+def _named(tokens: Column, codes: Column) -> Column:
+    """The codes with placeholders for capitalised words."""
+
+    def code(token: Column, plain: Column) -> Column:
+        first = F.substr(token, F.lit(1), F.lit(1))
+        return F.when(first != F.lower(first), F.lit(_NAME).cast("bigint")).otherwise(plain)
+
+    return F.zip_with(tokens, codes, code)
+
+
+def _words(codes: Column) -> Column:
+    return F.size(F.filter(codes, lambda c: ~c.between(_NUMBER, _UNIT)))
+
+
 def _windows(codes: Column, width: int, step: int) -> Column:
     """(at, hash) of the windows that begin at every step-th token."""
     last = F.size(codes) - width
@@ -61,27 +81,63 @@ def _windows(codes: Column, width: int, step: int) -> Column:
 
 
 def _longest_run(text: Column, question: Column, shift: Column) -> Column:
-    """The longest run in which text token i + shift agrees with question token i, as (question, text, slot) cells."""
+    """(run, same) of the longest run that counts, where text token i + shift faces question token i.
 
-    def cells(faced: Column) -> Column:
-        codes = F.zip_with(_codes(question), _codes(F.transform(faced, lambda t: F.coalesce(t, F.lit("")))),
-                           lambda a, b: F.struct((a == b).alias("same"), a.between(_NUMBER, _UNIT).alias("slot")))
-        values = F.zip_with(question, faced, lambda q, t: F.struct(F.lower(q).alias("question"), F.lower(t).alias("text")))
-        return F.zip_with(values, codes, lambda v, c: F.struct(v["question"], v["text"], c["slot"], c["same"]))
+    `same` says whether all its values are the question's.  The run is 0 if none counts.
+    """
 
-    def longest(all_cells: Column) -> Column:
-        marks = F.array_join(F.transform(all_cells, lambda c: F.when(c["same"], "1").otherwise("0")), "")
-        return once(marks, lambda m: once(
-            F.array_max(F.transform(F.split(m, "0"), lambda run: F.length(run))),
-            lambda n: F.slice(all_cells, F.greatest(F.instr(m, F.repeat(F.lit("1"), n)), F.lit(1)), n)))
+    def cells(faced: Column) -> Column:
+        def coded(tokens: Column) -> Column:
+            return once(_codes(tokens), lambda codes: F.zip_with(
+                codes, _named(tokens, codes), lambda c, n: F.struct(c.alias("plain"), n.alias("named"))))
+
+        codes = F.zip_with(coded(question), coded(faced), lambda a, b: F.struct(
+            ((a["plain"] == b["plain"]) | (a["named"] == b["named"])).alias("agrees"),
+            a["named"].between(_NUMBER, _UNIT).alias("slot")))
+        values = F.zip_with(question, faced, lambda q, t: F.struct(_folded(q).alias("question"), _folded(t).alias("text")))
+        return F.transform(F.zip_with(values, codes, lambda v, c: F.struct(v["question"], v["text"], c["agrees"], c["slot"])),
+                           lambda c, i: F.struct(i.alias("at"), c["question"], c["text"], c["agrees"], c["slot"]))
+
+    def bar(first: Column, last: Column) -> Column:
+        return F.struct(last.alias("last"), first.alias("first"))
+
+    def conflicts(all_cells: Column) -> Column:
+        """Neighbouring places of one value of the question that face different values."""
+        slots = F.array_sort(F.transform(F.filter(all_cells, lambda c: c["slot"] & c["agrees"]),
+                                         lambda c: F.struct(c["question"], c["at"], c["text"])))
+        return once(slots, lambda s: F.array_compact(F.transform(s, lambda b, i: once(
+            F.when(i > 0, F.get(s, i - 1)),
+            lambda a: F.when((a["question"] == b["question"]) & (a["text"] != b["text"]), bar(a["at"], b["at"]))))))
+
+    def longest(all_cells: Column, bars: Column, counts: Callable[[Column], Column]) -> Column:
+        """The longest part that counts between the bars."""
+        size = F.size(all_cells)
+
+        def step(best: Column, b: Column) -> Column:
+            length = b["last"] - best["start"]
+            part = F.slice(all_cells, best["start"] + 1, F.greatest(length, F.lit(0)))
+            ends = b["first"] >= best["start"]
+            better = ends & (length >= F.least(F.lit(MIN_RUN), size)) & (length > best["run"]) & counts(part)
+            return once(better, lambda yes: F.struct(
+                F.when(ends, b["last"] + (b["first"] == b["last"]).cast("int")).otherwise(best["start"]).alias("start"),
+                F.when(yes, length).otherwise(best["run"]).alias("run"),
+                F.when(yes, ~F.exists(part, lambda c: c["question"] != c["text"])).otherwise(best["same"]).alias("same")))
+
+        none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("run"), F.lit(False).alias("same"))
+        return F.aggregate(F.array_sort(F.concat(bars, F.array(bar(size, size)))), none, step,
+                           lambda best: F.struct(best["run"].alias("run"), best["same"].alias("same")))
+
+    def best(all_cells: Column) -> Column:
+        other = F.transform(F.filter(all_cells, lambda c: ~c["agrees"]), lambda c: bar(c["at"], c["at"]))
+        changed = F.transform(F.filter(all_cells, lambda c: c["question"] != c["text"]), lambda c: bar(c["at"], c["at"]))
+        return F.array_max(F.array(
+            longest(all_cells, other, lambda part: (F.size(F.filter(part, lambda c: ~c["slot"])) >= MIN_WORDS)
+                    & (F.size(conflicts(part)) == 0)),
+            longest(all_cells, changed, lambda part: F.lit(True))))
 
     faced = once(_tokens(text), lambda tokens: F.transform(
-        question, lambda _, i: F.when(i + shift >= 0, F.get(tokens, i + shift))))
-    return once(once(faced, cells), longest)
-
-
-def _distinct(cells: Column, *fields: str) -> Column:
-    return F.size(F.array_distinct(F.transform(cells, lambda c: F.struct(*[c[f] for f in fields]))))
+        question, lambda _, i: F.coalesce(F.when(i + shift >= 0, F.get(tokens, i + shift)), F.lit(""))))
+    return once(once(faced, cells), best)
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -89,7 +145,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     """(doc_id, item_id, run, question_tokens, changed) of every document that contains text of a benchmark item.
 
     `run` is the number of tokens in a row that agree, at least MIN_RUN or the
-    whole question; every such run is found.  `changed` says whether values in
+    whole question.  Every such run is found if it has the question's words in
+    any letter case, with the same or other numbers and units, or if it has
+    other names too and capitals where the question has them.  Runs that are
+    the question's word for word need no test of their values.  `changed` says whether values in
     placeholders differ from the question's.  Null and empty texts match
     nothing, and rows without an id are not reported.  Rows that repeat an id
     are searched together; equal items are all reported.
@@ -97,36 +156,37 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     questions = materialize(
         benchmark.select(F.col(item_col).alias("item_id"), _tokens(F.col(question_col)).alias("question"))
         .withColumn("codes", _codes(F.col("question")))
-        .where(F.size(F.filter("codes", lambda c: ~c.between(_NUMBER, _UNIT))) >= MIN_WORDS))
+        .withColumn("named", _named(F.col("question"), F.col("codes")))
+        .where(_words(F.col("codes")) >= MIN_WORDS))
     size = F.size("codes")
     short = sorted(r[0] for r in questions.where(size < MIN_RUN).select(size).distinct().collect())  # at most MIN_RUN values
     # A run of MIN_RUN tokens holds a whole window that begins at a multiple of this step.
     widths = [(WINDOW, MIN_RUN - WINDOW + 1), *[(n, 1) for n in short]]
     own_width = F.when(size < MIN_RUN, size).otherwise(WINDOW)
+    no_windows = F.array().cast("array<struct<at:int,hash:bigint>>")
     wanted = questions.select("item_id", F.explode(F.concat(*[
-        F.when(own_width == width, _windows(F.col("codes"), width, 1))
-        .otherwise(F.array().cast("array<struct<at:int,hash:bigint>>")) for width, _ in widths])).alias("w"))
-    wanted = materialize(wanted.select("item_id", F.col("w.at").alias("question_at"), F.col("w.hash").alias("hash")))
+        F.when((own_width == width) & enough, _windows(F.col(form), width, 1)).otherwise(no_windows)
+        for width, _ in widths for form, enough in (("codes", F.lit(True)), ("named", _words(F.col("named")) >= MIN_WORDS))
+    ])).alias("w"))
+    wanted = materialize(
+        wanted.select("item_id", F.col("w.at").alias("question_at"), F.col("w.hash").alias("hash")).distinct())
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    windows = texts.select("doc_id", F.explode(once(_codes(_tokens(F.col("text"))), lambda codes: F.concat(
-        *[_windows(codes, width, step) for width, step in widths]))).alias("w"))
+
+    def all_windows(codes: Column) -> Column:
+        return F.concat(*[_windows(codes, width, step) for width, step in widths])
+
+    windows = texts.select("doc_id", F.explode(once(_tokens(F.col("text")), lambda tokens: once(
+        _codes(tokens), lambda codes: F.concat(all_windows(codes), once(_named(tokens, codes), all_windows))))).alias("w"))
     hits = materialize(
         windows.select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(wanted, "hash")
         .select("doc_id", "item_id", (F.col("at") - F.col("question_at")).alias("shift")).distinct())
     aligned = (texts.join(hits, "doc_id").join(questions.select("item_id", "question"), "item_id")
                .select("doc_id", "item_id", F.size("question").alias("question_tokens"),
-                       _longest_run(F.col("text"), F.col("question"), F.col("shift")).alias("cells"))
-               .select("doc_id", "item_id", "question_tokens", F.size("cells").alias("run"),
-                       F.filter("cells", lambda c: c["slot"]).alias("slots")))
-    found = aligned.where(
-        (F.col("run") >= F.least(F.lit(MIN_RUN), F.col("question_tokens")))
-        & (F.col("run") - F.size("slots") >= MIN_WORDS)
-        & (_distinct(F.col("slots"), "question", "text") == _distinct(F.col("slots"), "question")))
-    changed = F.exists("slots", lambda c: c["question"] != c["text"])
-    best = F.max(F.struct("run", "question_tokens", (~changed).alias("same")))
-    return found.groupBy("doc_id", "item_id").agg(best.alias("b")).select(
+                       _longest_run(F.col("text"), F.col("question"), F.col("shift")).alias("found")))
+    best = F.max(F.struct("found.run", "question_tokens", "found.same"))
+    return aligned.where("found.run > 0").groupBy("doc_id", "item_id").agg(best.alias("b")).select(
         "doc_id", "item_id", "b.run", "b.question_tokens", (~F.col("b.same")).alias("changed"))
 
 

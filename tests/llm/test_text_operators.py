@@ -119,6 +119,21 @@ def test_benchmark_text_is_found_with_other_values(spark):
     assert {r.doc_id for r in decontamination.drop_benchmark_text(docs, items).collect()} == {2, 4, 5, 6}
 
 
+def find_in(spark, question, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return {r.doc_id: (r.run, r.changed) for r in decontamination.find_benchmark_text(docs, items).collect()}
+
+
+QUESTION = "Anna has 12 red apples and Ben gives her 5 more, so how many apples does Anna have in her basket now?"
+
+
+def test_benchmark_text_is_found_in_any_letter_case(spark):
+    around = words(3, 20)
+    texts = [f"{around} {t} {around}" for t in (QUESTION.upper(), QUESTION.lower(), QUESTION.lower().replace("12", "40"))]
+    assert find_in(spark, QUESTION, [*texts, around.upper()]) == {0: (22, False), 1: (22, False), 2: (22, True)}
+
+
 def test_licence_notices(spark):
     texts = ["released under the MIT  license", f"{words(5, 30)}\nLicensed under CC BY-NC 4.0.\n{words(6, 30)}", words(7, 9), None, ""]
     docs = spark.createDataFrame([(i, t, "l", 1) for i, t in enumerate(texts)], DOCS)
