@@ -110,7 +110,10 @@ def _longest_run(text: Column, question: Column, shift: Column) -> Column:
             lambda a: F.when((a["question"] == b["question"]) & (a["text"] != b["text"]), bar(a["at"], b["at"]))))))
 
     def longest(all_cells: Column, bars: Column, counts: Callable[[Column], Column]) -> Column:
-        """The longest part that counts between the bars."""
+        """The longest part that counts, of those that end before a bar's last cell if they hold its first.
+
+        The next part begins at a conflicting cell, or after a cell that does not agree (first and last are the same).
+        """
         size = F.size(all_cells)
 
         def step(best: Column, b: Column) -> Column:
@@ -131,8 +134,8 @@ def _longest_run(text: Column, question: Column, shift: Column) -> Column:
         other = F.transform(F.filter(all_cells, lambda c: ~c["agrees"]), lambda c: bar(c["at"], c["at"]))
         changed = F.transform(F.filter(all_cells, lambda c: c["question"] != c["text"]), lambda c: bar(c["at"], c["at"]))
         return F.array_max(F.array(
-            longest(all_cells, other, lambda part: (F.size(F.filter(part, lambda c: ~c["slot"])) >= MIN_WORDS)
-                    & (F.size(conflicts(part)) == 0)),
+            longest(all_cells, F.concat(other, conflicts(all_cells)),
+                    lambda part: F.size(F.filter(part, lambda c: ~c["slot"])) >= MIN_WORDS),
             longest(all_cells, changed, lambda part: F.lit(True))))
 
     faced = once(_tokens(text), lambda tokens: F.transform(
@@ -147,8 +150,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     `run` is the number of tokens in a row that agree, at least MIN_RUN or the
     whole question.  Every such run is found if it has the question's words in
     any letter case, with the same or other numbers and units, or if it has
-    other names too and capitals where the question has them.  Runs that are
-    the question's word for word need no test of their values.  `changed` says whether values in
+    other names too and capitals where the question has them.  A run ends where
+    a value conflicts with an earlier one, and the next begins there; runs that
+    are the question's word for word need no such test.  `changed` says whether values in
     placeholders differ from the question's.  Null and empty texts match
     nothing, and rows without an id are not reported.  Rows that repeat an id
     are searched together; equal items are all reported.

@@ -134,6 +134,12 @@ def test_benchmark_text_is_found_in_any_letter_case(spark):
     assert find_in(spark, QUESTION, [*texts, around.upper()]) == {0: (22, False), 1: (22, False), 2: (22, True)}
 
 
+def test_benchmark_runs_end_at_conflicting_values(spark):
+    texts = [QUESTION.replace("does Anna", "does Carla"), QUESTION.replace("Anna", "Carla"),
+             " ".join(QUESTION.split()[:16]).replace("12", "40").replace("5", "8") + " Carla went home"]
+    assert find_in(spark, QUESTION, texts) == {0: (16, False), 1: (22, True), 2: (16, True)}
+
+
 def test_licence_notices(spark):
     texts = ["released under the MIT  license", f"{words(5, 30)}\nLicensed under CC BY-NC 4.0.\n{words(6, 30)}", words(7, 9), None, ""]
     docs = spark.createDataFrame([(i, t, "l", 1) for i, t in enumerate(texts)], DOCS)
