@@ -44,29 +44,49 @@ def _ngrams(data: np.ndarray, width: int, seed: int) -> np.ndarray:
     return out
 
 
-def _words(data: np.ndarray) -> np.ndarray:
-    """A hash per word, from differences of one running polynomial hash."""
-    space = data <= 32
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    if not len(edges):
-        return np.empty(0, dtype=np.uint32)
+def _words(data: np.ndarray, begun: tuple[int, int]) -> tuple[np.ndarray, tuple[int, int]]:
+    """A hash per word that ends in `data`, from differences of one running polynomial hash.
+
+    `begun` is the hash and length of the unfinished word before `data`; that
+    of the last word, if it is unfinished, is given back in the same way.
+    """
+    marks = np.concatenate(([False], data > 32, [False]))
+    edges = np.flatnonzero(marks[1:] != marks[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate((np.zeros(1, np.uint32), np.cumsum(data * _POWERS[: len(data)], dtype=np.uint32)))
-    return (sums[ends] - sums[starts[: len(ends)]]) * _INVERSES[starts[: len(ends)]]
+    words = (sums[ends] - sums[starts]) * _INVERSES[starts]
+    lengths = ends - starts
+    value, length = begun
+    if length and marks[1]:
+        words[0] = (value + int(words[0]) * pow(int(_PRIME), length, 1 << 32)) % (1 << 32)
+        lengths[0] += length
+    elif length:
+        words, lengths = np.append(np.uint32(value), words), np.append(length, lengths)
+    if marks[-2]:
+        return words[:-1], (int(words[-1]), int(lengths[-1]))
+    return words, (0, 0)
 
 
 def features(text: str | None) -> Iterator[np.ndarray]:
     """Hashed features of a text, in parts for a long one: words, differences of neighbours and n-grams.
 
     A word pair is hashed by the difference of its words, so that all repeated
-    words share one feature.
+    words share one feature.  The parts together have the features of the whole.
     """
     whole = np.frombuffer(f" {text or ''} ".encode("utf-8", "replace"), dtype=np.uint8)
+    last, begun = np.empty(0, dtype=np.uint32), (0, 0)
     for at in range(0, len(whole), _CHUNK):
-        data = whole[at : at + _CHUNK]
-        shape, wide, words = _SHAPE[data], data.astype(np.uint32), _words(data)
-        hashes = np.concatenate((words + np.uint32(1), np.diff(words) * np.uint32(3) + np.uint32(2), _ngrams(wide, 3, 3),
-                                 _ngrams(wide, 5, 4), _ngrams(shape, 4, 5), _ngrams(shape, 7, 6)))
+        words, begun = _words(whole[at : at + _CHUNK].astype(np.uint32), begun)
+        pairs = np.diff(np.concatenate((last, words)))
+        last = words[-1:] if len(words) else last
+
+        def ngrams(view: np.ndarray, width: int, seed: int) -> np.ndarray:
+            return _ngrams(view[: _CHUNK + width - 1], width, seed)  # those that begin in this part
+
+        data = whole[at : at + _CHUNK + 6]
+        shape, wide = _SHAPE[data], data.astype(np.uint32)
+        hashes = np.concatenate((words + np.uint32(1), pairs * np.uint32(3) + np.uint32(2), ngrams(wide, 3, 3),
+                                 ngrams(wide, 5, 4), ngrams(shape, 4, 5), ngrams(shape, 7, 6)))
         hashes ^= hashes >> np.uint32(15)
         hashes *= np.uint32(2246822519)
         yield hashes >> np.uint32(32 - HASH_BITS)

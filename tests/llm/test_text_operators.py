@@ -191,6 +191,15 @@ def test_quality_is_learned_and_held_out(spark):
     assert [r.score for r in empty.collect()] == [0.5, 0.5]
 
 
+def test_quality_features_do_not_depend_on_parts(monkeypatch):
+    text = f"{words(1, 60)}  {'x' * 200} {words(2, 60)} a a a"
+    want = np.sort(np.concatenate(list(quality.features(text))))
+    for size in (7, 64, 100):
+        monkeypatch.setattr(quality, "_CHUNK", size)
+        parts = list(quality.features(text))
+        assert len(parts) > 5 and np.array_equal(np.sort(np.concatenate(parts)), want)
+
+
 def test_personal_data_spans():
     text = "a@b.c_d@e.f 1.2.3.4 256.1.1.1 4111 1111 1111 1111 +1 (052) 555-0934 @x.y 12"
     spans = [(kind, text[s:e]) for kind, s, e in personal_data.fixed_spans(text)]
