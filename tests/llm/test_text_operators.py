@@ -147,6 +147,25 @@ def test_licence_notices(spark):
     assert found == {(0, "MIT", 1.0), (1, "CC-BY-NC-4.0", 1.0)}
 
 
+def licences_in(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(set)
+    for r in licences.find_licences(docs, licences.read_notices()).collect():
+        found[r.doc_id].add(r.licence)
+    return [found[i] for i in range(len(texts))]
+
+
+def test_licence_versions_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    clauses = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+               "disclaimer.\nRedistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+               "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+    texts = [header.format("program", "General", 2), header.format("library", "Lesser General", 2.1),
+             header.format("program", "Affero General", 3), header.format("program", "General", 3), clauses]
+    assert licences_in(spark, texts) == [{"GPL-2.0"}, {"LGPL-2.1"}, {"AGPL-3.0"}, {"GPL-3.0"}, {"BSD-2-Clause"}]
+
+
 def test_packing_keeps_every_token_once(docs):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
