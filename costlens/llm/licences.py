@@ -1,9 +1,9 @@
 """Licence notices in documents, by Dice coefficient over word bigrams.
 
-A document is compared as a whole, by paragraph and by line.  The coefficient
-of two texts with a and b bigrams is at most 2 min(a, b) / (a + b), so a notice
-is compared only with passages of a length from which it can reach the
-threshold: passages and notices are joined on that length.
+A document is compared as a whole, by paragraph, line and sentence.  The
+coefficient of two texts with a and b bigrams is at most 2 min(a, b) / (a + b),
+so a notice is compared only with passages of a length from which it can reach
+the threshold: passages and notices are joined on that length.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from costlens.llm.columns import once
 
 MIN_DICE = 0.8
+#: An empty line, or a full stop and the like before white space, but not after a single letter as in "v. 2.0".
+_SENTENCE_END = r"""\n\s*\n|(?<![^\p{L}\p{N}]\p{L})[.!?]["')\]]*\s"""
 NOTICES = Path(__file__).with_name("licence_notices.txt")
 
 
@@ -30,6 +32,11 @@ def _normal(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _sentences(text: Column) -> Column:
+    """Normal words of each sentence, also if it is broken into lines."""
+    return F.split(_normal(F.translate(F.regexp_replace(text, _SENTENCE_END, "\f"), "\n\f", " \n")), "\n")
+
+
 def _bigrams(words: Column) -> Column:
     """Distinct hashes of neighbouring words; of a single word, its own."""
     return F.array_distinct(once(words, lambda all_words: F.transform(
@@ -49,17 +56,22 @@ def find_licences(docs: DataFrame, notices: list[tuple[str, str]], id_col: str =
     known = spark.createDataFrame(notices, "licence string, notice string").select(
         "licence", _bigrams(F.split(F.trim(F.replace(_normal(F.col("notice")), F.lit("\n"), F.lit(" "))), " +")).alias("known"))
     share = min_dice / (2 - min_dice)
+    hashes = [r[0] for r in known.select(F.explode("known")).distinct().collect()]  # as few as the notices' words
     reach = known.select("licence", "known", F.explode(F.sequence(
         F.ceil(F.size("known") * share).cast("int"), F.floor(F.size("known") / share).cast("int"))).alias("size"))
     longest = 2 * max((len(text.split()) for _, text in notices), default=0)
-    normal = docs.select(F.col(id_col).alias("doc_id"), _normal(F.col(text_col)).alias("text"))
+    normal = docs.select(F.col(id_col).alias("doc_id"), _normal(F.col(text_col)).alias("text"),
+                         _sentences(F.col(text_col)).alias("sentences"))
     parts = normal.select("doc_id", F.explode(F.array_distinct(F.concat(
-        F.array("text"), F.split("text", r"\n *\n"), F.split("text", "\n")))).alias("passage"))
+        F.array("text"), F.split("text", r"\n *\n"), F.split("text", "\n"), "sentences"))).alias("passage"))
     plain = parts.select("doc_id", F.trim(F.replace("passage", F.lit("\n"), F.lit(" "))).alias("passage"))
     # Words are counted by their spaces before any passage is split; double spaces only count too many by one each.
     spaces = F.octet_length("passage") - F.octet_length(F.replace("passage", F.lit(" ")))
     passages = (plain.where((spaces > 0) & (spaces <= 2 * longest))
                 .select("doc_id", "passage", _bigrams(F.split("passage", " +")).alias("own")))
+    # A passage can reach the threshold only if this share of its bigrams stands in notices at all.
+    passages = passages.where(once(F.col("own"), lambda own: F.size(F.filter(own, lambda b: b.isin(hashes)))
+                                   >= F.floor(F.size(own) * share)))
     dice = 2 * F.size(F.array_intersect("own", "known")) / (F.size("own") + F.size("known"))
     hits = (passages.withColumn("size", F.size("own")).join(F.broadcast(reach), "size")
             .select("doc_id", F.regexp_replace("passage", " +", " ").alias("passage"), "licence", dice.alias("dice"))

@@ -166,6 +166,13 @@ def test_licence_versions_are_told_apart(spark):
     assert licences_in(spark, texts) == [{"GPL-2.0"}, {"LGPL-2.1"}, {"AGPL-3.0"}, {"GPL-3.0"}, {"BSD-2-Clause"}]
 
 
+def test_licence_notices_within_a_line(spark):
+    around = f"Copyright 2020 Jane Doe. {{}} {words(5, 30)}."  # an invented holder
+    notices = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.",
+               "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."]
+    assert licences_in(spark, [around.format(n) for n in notices]) == [{"MIT"}, {"Apache-2.0"}, {"MPL-2.0"}]
+
+
 def test_packing_keeps_every_token_once(docs):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
