@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+#: A likeness has a standard error of at most 1 / (2 sqrt(SAMPLES)), here 0.0625.
+SAMPLES = 64
 #: Low bits of a sample that name its term and level; the bits above order the draws.
 NAME_BITS = 24
 _SPACE = r"[ \t\n\x0B\f\r]+"

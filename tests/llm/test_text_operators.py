@@ -207,6 +207,11 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
         assert abs(like(i, j) - want) < 0.2
 
 
+def test_fingerprints_are_precise_by_default(spark):
+    docs = spark.createDataFrame([(1, words(8, 50))], "doc_id long, text string")
+    assert len(fingerprints.weighted_fingerprints(docs, ["doc_id"]).first().fingerprint) >= 64
+
+
 def test_quality_is_learned_and_held_out(spark):
     texts = [(i, words(i, 40) if i % 3 else " ".join(w.upper() + "!!" for w in words(i, 40).split()), int(i % 3 > 0))
              for i in range(240)]
