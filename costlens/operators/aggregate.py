@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from costlens import spec
 from costlens.functions import decode_indicator, join_keys, round_half_up
-from costlens.operators.quantiles import lower_quantiles
+from costlens.operators.quantiles import brackets, lower_quantiles, settle
 
 ALL_PERIODS = "All"
+HALF = Fraction(1, 2)
 
 
 def decode_grain(df: DataFrame, indicators: Sequence[str] = tuple(spec.INDICATORS),
@@ -50,10 +51,9 @@ def period_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], p
                    all_label: str = ALL_PERIODS, exact: bool = True, digits: int = 4) -> DataFrame:
     """Lower median of each metric per key and period, plus `All`, as `<m>_median`.
 
-    Each line is counted under its period and under `All`.  Exact medians come
-    from the distributed quantile operator, for all metrics in one pass; a
-    group whose metrics are all null gives no row.  `exact=False` uses
-    `percentile_approx` in the grouping-sets aggregate instead.
+    Each line is counted under its period and under `All`.  A group whose
+    metrics are all null gives no exact medians and so no row.  `exact=False`
+    takes what `percentile_approx` gives in one pass.
     """
     keys = list(keys)
     if not exact:
@@ -62,23 +62,35 @@ def period_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], p
         return wide.select(
             *keys, period_col, *[round_half_up(F.col(m), digits).alias(f"{m}_median") for m in metrics]
         )
-    period = F.col(period_col).cast("string")
-    levels = F.when(period.isNull(), F.array(F.lit(all_label))).otherwise(F.array(period, F.lit(all_label)))
-    # Each line gives a row per metric and level, so a 128-bit digest stands for its keys until the medians are known.
-    # Hashes skip nulls; the flags keep keys apart that differ in where a null stands.
-    parts = [*map(F.col, keys), *[F.col(k).isNull() for k in keys]]
-    digests = {"_k1": F.xxhash64(*parts), "_k2": F.xxhash64(F.lit(1), *parts)}
-    lines = df.withColumns(digests)
-    values = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("metric"), F.col(m).cast("double").alias("value")) for i, m in enumerate(metrics)]))
-    rows = lines.select(*digests, levels.alias("_period"), values.alias("_v")).where("_v.value is not null").select(
-        *digests, F.explode("_period").alias("_period"), "_v.metric", "_v.value")
-    med = lower_quantiles(rows, [*digests, "_period", "metric"], "value", [Fraction(1, 2)])
-    wide = med.groupBy(*digests, "_period").agg(*[
-        round_half_up(F.max(F.when(F.col("metric") == i, F.col("value"))), digits).alias(f"{m}_median")
-        for i, m in enumerate(metrics)])
-    return wide.join(lines.select(*digests, *keys).distinct(), list(digests)).select(
-        *keys, F.col("_period").alias(period_col), *[f"{m}_median" for m in metrics])
+    found = period_statistics(df, keys, metrics, ["median"], period_col, all_label)
+    medians = [f"{m}_median" for m in metrics]
+    some = F.coalesce(*medians).isNotNull()
+    return found.where(some).select(*keys, period_col, *[round_half_up(m, digits).alias(m) for m in medians])
+
+
+def period_statistics(df: DataFrame, keys: Sequence[str], metrics: Sequence[str], stats: Sequence[str],
+                      period_col: str = "fiscal_year", all_label: str = ALL_PERIODS,
+                      more: Sequence[Column] = ()) -> DataFrame:
+    """`<m>_<stat>` of each metric per key and period, plus `All`, and the aggregates in `more`.
+
+    Statistics: median (exact lower median), mean, max, min and count.  All of
+    them come from one grouping-sets aggregate; medians of groups too large for
+    a lossless sketch are settled by counting the values around them.
+    """
+    keys = list(keys)
+    simple = {"mean": F.avg, "max": F.max, "min": F.min, "count": F.count}
+    aggs = [simple[s](F.col(m).cast("double")).alias(f"{m}_{s}") for m in metrics for s in stats if s in simple]
+    if "median" in stats:
+        aggs += [brackets(F.col(m), [HALF]).alias(m) for m in metrics]
+    found = period_totals(df, keys, [*aggs, *more], period_col, all_label)
+    if "median" in stats:
+        period = F.col(period_col).cast("string")
+        levels = F.array_compact(F.array(period, F.lit(all_label)))
+        rows = df.select(*keys, F.explode(levels).alias(period_col), *metrics)
+        found = settle(found, rows, [*keys, period_col], metrics, [HALF])
+        found = found.withColumns({f"{m}_median": F.get(F.col(m), F.lit(0)) for m in metrics})
+    named = [f"{m}_{s}" for m in metrics for s in stats]
+    return found.select(*keys, period_col, *named, *[c for c in found.columns if c not in {*keys, period_col, *named, *metrics}])
 
 
 STATS = ("median", "mean", "max", "min", "count")

@@ -11,15 +11,16 @@ line is ever repeated.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import spec
 from costlens.functions import cohort_key, join_keys, quarter_label, quarter_ordinal, round_half_up
-from costlens.operators.cleanse import harmonize_dominant, long_metrics, remove_outliers
+from costlens.operators.cleanse import harmonize_dominant
 from costlens.operators.prepare import exclude_pairs
-from costlens.operators.quantiles import lower_quantiles
+from costlens.operators.quantiles import brackets, lower_quantiles, settle
 from costlens.runtime import materialize
 
 PERCENTILE_INDEX = {label: i for i, label in enumerate(spec.GRID_LABELS)}
@@ -42,8 +43,16 @@ def trimmed_values(lines: DataFrame, metrics: Sequence[str] = tuple(spec.ANALYSE
                    factor: float = spec.IQR_FACTOR) -> DataFrame:
     """Long (line, cohort, order type, quarter, metric, value) rows inside their cohort's IQR bounds."""
     ids = ["invoice_id_line", "cohort", "order_type", "quarter", "_quarter_ord"]
-    longed = long_metrics(lines.where(F.col("cohort") != ""), ids, metrics)
-    return remove_outliers(longed, ["metric", "cohort"], "iqr", factor)
+    lines, quarters = lines.where(F.col("cohort") != ""), [Fraction(1, 4), Fraction(3, 4)]
+    found = lines.groupBy("cohort").agg(*[brackets(F.col(m), quarters).alias(m) for m in metrics])
+    bounds = settle(found, lines, ["cohort"], metrics, quarters).select("cohort", F.struct(*metrics).alias("_bounds"))
+    values = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.col("_bounds")[m].alias("q"))
+        for m in metrics])).alias("_v")
+    longed = lines.join(bounds, "cohort").select(*ids, values).select(*ids, "_v.*")
+    low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    reach = F.lit(factor) * (high - low)
+    return longed.where(F.col("value").between(low - reach, high + reach)).drop("q")
 
 
 def recency_weights(trimmed: DataFrame, quarters: int = spec.RECENCY_QUARTERS,

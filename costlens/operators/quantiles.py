@@ -20,6 +20,12 @@ into a task:
    answer.  The crossing test is done in integers
    (`prev * D < k * total <= cum * D` for `p = k / D`), so it is exact.
 
+`brackets` and `settle` give the same quantiles for many columns at once.  One
+aggregate sketches every column of a group; a sketch names two values between
+which the quantile must lie.  Only values between the two are then counted.
+The sketch of a group that is smaller than its resolution has lost nothing, so
+its two values are one and nothing is left to count.
+
 The approximate operator is one `percentile_approx` aggregate.
 """
 
@@ -28,12 +34,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.functions import join_keys
 from costlens.runtime import materialize
 
+#: Rank error of a quantile sketch, as one part in so many rows of the group.
+SKETCH_ACCURACY = 10_000
+#: Sketch errors between a quantile and either end of its bracket.
+SKETCH_MARGIN = 5
 #: Buckets between a value and its double.
 BUCKETS_PER_OCTAVE = 64
 
@@ -146,6 +159,54 @@ def _div(a: Column, b: Column) -> Column:
     return q - F.when(q * b > a, 1).otherwise(0) + F.when((q + 1) * b <= a, 1).otherwise(0)
 
 
+def brackets(value: Column, probs: Sequence[Fraction], accuracy: int = SKETCH_ACCURACY) -> Column:
+    """Aggregate: the number of values `n`, and for each fraction a bracket (low, middle, high) in `q`."""
+    around = [min(1.0, max(0.0, float(p) + k * SKETCH_MARGIN / accuracy)) for p in probs for k in (-1, 0, 1)]
+    x = value.cast("double")
+    return F.struct(F.count(x).alias("n"), F.percentile_approx(x, around, accuracy).alias("q"))
+
+
+def settle(found: DataFrame, rows: DataFrame, group_cols: Sequence[str], metrics: Sequence[str],
+           probs: Sequence[Fraction], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Replace the `brackets` of every metric by an array of its exact lower quantiles.
+
+    `found` has one row per group with a bracket column named after each
+    metric; `rows` has the same group columns and the metrics' values.  The
+    fractions must have a power of two as denominator, so that ranks are exact.
+    """
+    fracs, group_cols = _fractions(probs), list(group_cols)
+    if any(f.denominator & (f.denominator - 1) for f in fracs):
+        raise ValueError("brackets need fractions like 1/4 or 1/2")
+    found = materialize(found)
+    at = [(i * len(fracs) + j, F.col(m), f) for i, m in enumerate(metrics) for j, f in enumerate(fracs)]
+    # A sketch of few values still holds all of them.
+    unsettled = [(b["n"] * 2 >= accuracy) & (F.get(b["q"], F.lit(3 * (k % len(fracs)))) < F.get(b["q"], F.lit(
+        3 * (k % len(fracs)) + 2))) for k, b, _ in at]
+    pending = found.where(reduce(or_, unsettled))
+    settled = F.create_map().cast("map<int,double>")
+    if not pending.isEmpty():
+        parts = [F.when(u, F.struct(
+            F.lit(k).alias("_at"), F.get(b["q"], F.lit(3 * (k % len(fracs)))).alias("_low"),
+            F.get(b["q"], F.lit(3 * (k % len(fracs)) + 2)).alias("_high"),
+            F.call_function("div", b["n"] * f.numerator + f.denominator - 1, F.lit(f.denominator)).alias("_rank")))
+            for u, (k, b, f) in zip(unsettled, at)]
+        pending = pending.select(*group_cols, F.inline(F.array_compact(F.array(*parts))))
+        values = F.array(*[F.col(m).cast("double") for m in metrics])
+        value = F.get(F.col("_values"), F.floor(F.col("_at") / len(fracs)).cast("int"))
+        near = join_keys(rows.select(*group_cols, values.alias("_values")), pending, group_cols).withColumn("_value", value)
+        # Values below a bracket only count, so they are one row by the time they are shuffled.
+        counts = near.where("_value <= _high").groupBy(*group_cols, "_at", "_rank", F.when(
+            F.col("_value") >= F.col("_low"), F.col("_value")).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        up_to = Window.partitionBy(*group_cols, "_at").orderBy(F.col("_value").asc_nulls_first())
+        ranked = counts.withColumn("_last", F.sum("_n").over(up_to)).where("_last >= _rank and _last - _n < _rank")
+        checked = F.coalesce("_value", F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+        exact = ranked.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_at", checked))).alias("_exact"))
+        found, settled = join_keys(found, exact, group_cols, "left"), F.col("_exact")
+    return found.select(*[c for c in found.columns if c not in metrics and c != "_exact"], *[
+        F.array(*[F.coalesce(F.try_element_at(settled, F.lit(i * len(fracs) + j)), F.get(F.col(m)["q"], F.lit(3 * j + 1)))
+                  for j in range(len(fracs))]).alias(m) for i, m in enumerate(metrics)])
+
+
 def approx_lower_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],

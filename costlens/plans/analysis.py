@@ -16,10 +16,11 @@ from costlens.operators.aggregate import period_totals
 from costlens.operators.cleanse import conflict_report, long_metrics, remove_outliers, value_counts
 from costlens.operators.prepare import current_lines, exclude_pairs, merge_current, SEEN
 from costlens.operators.quantiles import approx_lower_quantiles
+from costlens.operators.selections import selection_alerts as alerts
 from costlens.operators.trends import month_trends
 from costlens.plans.reporting import metric_lines, sales_ledger
 from costlens.runtime import TableStore, fresh_root, materialize
-from costlens.sources.tables import check_schema, declared_schema, table_path
+from costlens.sources.tables import check_schema, declared_schema, read_table, table_path
 
 CURATED = "curated_sales_ledger"
 RAW = "raw_sales_ledger"
@@ -210,3 +211,8 @@ def customer_fiscal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grain and cost measure: months worsening and improving, worst and best month over the window."""
     return month_trends(metric_lines(spark, data_dir), spec.GRAIN, spec.BASE_MEASURES)
+
+
+def selection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of the last 24 months fall below the threshold of each analyst's saved selection."""
+    return alerts(read_table(spark, data_dir, "user_selections"), metric_lines(spark, data_dir))

@@ -13,6 +13,7 @@ from costlens import spec
 from costlens.functions import join_keys
 from costlens.functions.names import normalize_name
 from costlens.operators import distribution as D
+from costlens.operators import peers as P
 from costlens.operators import root_cause as RC
 from costlens.operators.price_versions import version_overrides
 from costlens.operators.quality import foreign_key_orphans
@@ -210,3 +211,14 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     child = ledger(spark, data_dir)
     parent = read_table(spark, data_dir, "price_class_matrix")
     return foreign_key_orphans(child, "price_matrix_id", parent, "EclipseMatrixId")
+
+
+def customer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar peers of every distribution customer."""
+    return P.nearest_peers(materialize(lines(spark, data_dir)))
+
+
+def peer_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer pays for a product against what its most similar peers pay."""
+    sold = materialize(lines(spark, data_dir))
+    return P.price_gaps(sold, materialize(P.nearest_peers(sold)))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import spec
-from costlens.functions import cohort_key
+from costlens.functions import cohort_key, round_half_up
 from costlens.operators import opportunity, quality
-from costlens.operators.aggregate import decode_grain, fill_unknown, period_medians, period_totals
+from costlens.operators.aggregate import decode_grain, fill_unknown, period_medians, period_statistics
 from costlens.operators.benchmarks import benchmark_table
 from costlens.operators.cleanse import harmonize_dominant
 from costlens.operators.prepare import (
@@ -68,10 +68,6 @@ def metric_lines(spark: SparkSession, data_dir: str, materialized: bool = True)
     return materialize(lines) if materialized else lines
 
 
-def stamp(spark: SparkSession, data_dir: str, triggered_on) -> str:
-    return run_stamp(triggered_on, sales_ledger(spark, data_dir))
-
-
 def metric_ledger(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the prepared ledger for the later jobs and return it.
 
@@ -95,13 +91,11 @@ def sales_metrics(lines: DataFrame, load_date: str) -> DataFrame:
     sums = [F.round(F.sum(m), 0).cast("decimal(38,0)").alias(f"{m}_sum") for m in spec.BASE_MEASURES]
     sums.append(F.round(F.sum(spec.POUNDS), 0).cast("decimal(38,0)").alias("order_qty_lbs"))
     sums.append(F.count(F.lit(1)).alias("order_frequency"))
-    totals = period_totals(keyed, SALES_KEYS, sums)
-    medians = period_medians(keyed, SALES_KEYS, spec.ANALYSED_METRICS)
-    keys = [*SALES_KEYS, "fiscal_year"]
-    joined = totals.join(medians, keys, "left")
-    median_cols = [f"{m}_median" for m in spec.ANALYSED_METRICS]
+    found = period_statistics(keyed, SALES_KEYS, spec.ANALYSED_METRICS, ["median"], more=sums)
+    medians = [f"{m}_median" for m in spec.ANALYSED_METRICS]
     total_cols = [f"{m}_sum" for m in spec.BASE_MEASURES] + ["order_qty_lbs", "order_frequency"]
-    return joined.select(*keys, *median_cols, *total_cols, F.lit(load_date).alias("load_date"))
+    return found.select(*SALES_KEYS, "fiscal_year", *[round_half_up(m, 4).alias(m) for m in medians], *total_cols,
+                        F.lit(load_date).alias("load_date"))
 
 
 def missing_label(column: str) -> str:
@@ -149,6 +143,11 @@ def rules_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "validation_rules")
 
 
+def rules_report(table: DataFrame, name: str, rules: DataFrame, load_date: str) -> DataFrame:
+    """A status row for each of the table's rules."""
+    return quality.validation_report(table, quality.rules_for(rules, name)[0], name, load_date)
+
+
 def check_table(table: DataFrame, name: str, rules: DataFrame, load_date: str) -> tuple[DataFrame, float, float]:
     """(report, score, required score) of a table against its rules."""
     table_rules, required = quality.rules_for(rules, name)
@@ -177,7 +176,7 @@ def _sink(spark: SparkSession, sink):
 def sales_metrics_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                         sink=None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_sales_metric."""
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     table = sales_metrics(metric_lines(spark, data_dir), load_date)
     rules = rules_table(spark, data_dir) if validate else None
     return publish(table, T_SALES_METRIC, rules, _sink(spark, sink), load_date)
@@ -192,7 +191,7 @@ def sales_metrics_approx_medians(spark: SparkSession, data_dir: str) -> DataFram
 def dimensions_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                      sink=None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_dimensions."""
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     table = dimensions(metric_lines(spark, data_dir), load_date)
     rules = rules_table(spark, data_dir) if validate else None
     return publish(table, T_DIMENSIONS, rules, _sink(spark, sink), load_date)
@@ -201,7 +200,7 @@ def dimensions_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt
 def benchmarks_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                      sink=None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_benchmark."""
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     table = benchmark_table(metric_lines(spark, data_dir), load_date)
     rules = rules_table(spark, data_dir) if validate else None
     return publish(table, T_BENCHMARK, rules, _sink(spark, sink), load_date)
@@ -217,7 +216,7 @@ def _benchmarks_for(spark: SparkSession, data_dir: str, load_date: str, benchmar
 def breach_rf_bad_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                         sink=None, benchmarks: DataFrame | None = None, validate: bool = True) -> DataFrame:
     """Build and publish t_recency_frequency_bad: breaches below the bad benchmark, scored."""
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     lines = metric_lines(spark, data_dir)
     bench = _benchmarks_for(spark, data_dir, load_date, benchmarks, lines)
     table = breach_table(lines, bench, "bad", load_date)
@@ -228,7 +227,7 @@ def breach_rf_bad_table(spark: SparkSession, data_dir: str, triggered_on: str |
 def breach_rf_good_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                          sink=None, benchmarks: DataFrame | None = None, validate: bool = True) -> DataFrame:
     """Build and publish t_recency_frequency_good: breaches above the good benchmark, scored."""
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     lines = metric_lines(spark, data_dir)
     bench = _benchmarks_for(spark, data_dir, load_date, benchmarks, lines)
     table = breach_table(lines, bench, "good", load_date)
@@ -239,7 +238,7 @@ def breach_rf_good_table(spark: SparkSession, data_dir: str, triggered_on: str |
 def breach_counts_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                         sink=None, benchmarks: DataFrame | None = None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_recency_frequency: bad-benchmark breach recency and frequency."""
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     lines = metric_lines(spark, data_dir)
     bench = _benchmarks_for(spark, data_dir, load_date, benchmarks, lines)
     table = breach_table(lines, bench, "bad", load_date, scored=False)
@@ -249,7 +248,7 @@ def breach_counts_table(spark: SparkSession, data_dir: str, triggered_on: str |
 
 def breach_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grains per recency-frequency segment, per metric, for the bad and good tables."""
-    load_date = stamp(spark, data_dir, None)
+    load_date = run_stamp()
     lines = metric_lines(spark, data_dir)
     bench = materialize(benchmark_table(lines, load_date))
     out = None
@@ -268,7 +267,7 @@ def breach_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_rf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and money of every grain's breaches with their scores, per benchmark and metric."""
     lines = metric_lines(spark, data_dir)
-    bench = materialize(benchmark_table(lines, stamp(spark, data_dir, None)))
+    bench = materialize(benchmark_table(lines, run_stamp()))
     values = ["recency", "frequency", "monetary"]
     out = None
     for direction in ("bad", "good"):
@@ -286,7 +285,7 @@ def breach_rf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money each customer and product type would gain at the bad and the good benchmark of each cost measure."""
     lines = metric_lines(spark, data_dir)
-    bench = materialize(benchmark_table(lines, stamp(spark, data_dir, None)))
+    bench = materialize(benchmark_table(lines, run_stamp()))
     return opportunity.benchmark_gaps(breach_lines(lines), bench)
 
 
@@ -298,7 +297,7 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rf_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach recency and frequency cut points at a one-percent rank error."""
-    load_date = stamp(spark, data_dir, None)
+    load_date = run_stamp()
     lines = metric_lines(spark, data_dir)
     bench = benchmark_table(lines, load_date)
     wide = wide_benchmarks(bench, "bad_benchmark")
@@ -316,7 +315,7 @@ def refresh_run(spark: SparkSession, data_dir: str, triggered_on: str | _dt.date
     later ones.  Returns (table_name, rows, load_date) per table written.
     """
     sink = _sink(spark, sink)
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     rules = rules_table(spark, data_dir)
     lines = metric_lines(spark, data_dir)
     written = []
@@ -354,7 +353,7 @@ def _build_all(spark: SparkSession, data_dir: str, load_date: str) -> dict[str,
 
 def dq_report(spark: SparkSession, data_dir: str, table: str = T_SALES_METRIC) -> DataFrame:
     """Status row per quality rule of the t_sales_metric table (or another published table)."""
-    load_date = stamp(spark, data_dir, None)
+    load_date = run_stamp()
     builders = {
         T_SALES_METRIC: lambda lines: sales_metrics(lines, load_date),
         T_DIMENSIONS: lambda lines: dimensions(lines, load_date),
@@ -363,33 +362,32 @@ def dq_report(spark: SparkSession, data_dir: str, table: str = T_SALES_METRIC) -
                                          scored=False),
     }
     built = materialize(builders[table](metric_lines(spark, data_dir)))
-    report, _, _ = check_table(built, table, rules_table(spark, data_dir), load_date)
-    return report
+    return rules_report(built, table, rules_table(spark, data_dir), load_date)
 
 
 def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed, failed, skipped and score of each of the four published tables."""
-    load_date = stamp(spark, data_dir, None)
+    load_date = run_stamp()
     rules = rules_table(spark, data_dir)
     reports = None
     for name, table in _build_all(spark, data_dir, load_date).items():
-        report, _, _ = check_table(materialize(table), name, rules, load_date)
+        report = rules_report(materialize(table), name, rules, load_date)
         reports = report if reports is None else reports.unionByName(report)
     return quality.quality_score(reports)
 
 
 def quality_gate_publish(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
-                         sink=None, report_sink=None, raise_on_block: bool = False) -> DataFrame:
+                         sink=None, report_sink=None, raise_on_block: bool = True) -> DataFrame:
     """Validate each reporting table, append the stamped report, publish only tables that pass.
 
     A table is written when its score reaches its required score (75 when
-    the rules name none).  With `raise_on_block`, a blocked table raises
-    `QualityGateError` naming it after the passing tables are written;
-    otherwise the returned rows say which tables were published.
+    the rules name none).  Once everything that may be written is written,
+    blocked tables raise a `QualityGateError` that names them; without
+    `raise_on_block` the returned rows say which tables were published.
     """
     sink = _sink(spark, sink)
     report_sink = sink if report_sink is None else report_sink
-    load_date = stamp(spark, data_dir, triggered_on)
+    load_date = run_stamp(triggered_on)
     rules = rules_table(spark, data_dir)
     outcome, blocked = [], []
     for name, table in _build_all(spark, data_dir, load_date).items():
@@ -405,3 +403,8 @@ def quality_gate_publish(spark: SparkSession, data_dir: str, triggered_on: str |
     if blocked and raise_on_block:
         raise QualityGateError("quality gate blocked: " + ", ".join(blocked))
     return spark.createDataFrame(outcome, "notebook string, score double, required double, published boolean")
+
+
+def quality_gate_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quality gate and return a row for every table, blocked ones included."""
+    return quality_gate_publish(spark, data_dir, raise_on_block=False)

@@ -14,9 +14,6 @@ import uuid
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from costlens.functions import utc_text
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -82,25 +79,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
-def run_stamp(triggered_on: str | _dt.datetime | None, default_from: DataFrame | None = None,
-              ts_col: str = "extract_timestamp") -> str:
-    """The run's triggered_on time as 'yyyy-MM-dd HH:mm:ss'.
-
-    Without an explicit time the run is stamped with the latest extract time
-    of its input, which makes a rerun over the same snapshot reproducible.
-    """
-    if isinstance(triggered_on, _dt.datetime):
-        if triggered_on.tzinfo is not None:
-            triggered_on = triggered_on.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return triggered_on.strftime("%Y-%m-%d %H:%M:%S")
+def run_stamp(triggered_on: str | _dt.datetime | None = None) -> str:
+    """The run's triggered_on time as 'yyyy-MM-dd HH:mm:ss', by default the present time in UTC."""
     if isinstance(triggered_on, str):
-        return _dt.datetime.fromisoformat(triggered_on.replace("T", " ")).strftime("%Y-%m-%d %H:%M:%S")
-    if default_from is None:
-        return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    row = default_from.agg(utc_text(F.max(ts_col)).alias("t")).first()
-    if row is None or row["t"] is None:
-        return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    return row["t"]
+        triggered_on = _dt.datetime.fromisoformat(triggered_on.replace("T", " "))
+    time = triggered_on or _dt.datetime.now(_dt.timezone.utc)
+    if time.tzinfo is not None:
+        time = time.astimezone(_dt.timezone.utc)
+    return time.strftime("%Y-%m-%d %H:%M:%S")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -45,5 +45,7 @@ def test_one_bad_rule_does_not_lose_the_report(spark):
     df = spark.createDataFrame([("x", 1), ("y", 2)], "k string, n int")
     rules = [Rule("business_rule_validation", None, r) for r in ("n", "sum(n) > 1", "k > 5", "n >", "n > 0")]
     rules += [Rule("flag_column_validation", "k", "[0, 1]"), Rule("max_range_validation", "n", "5")]
+    rules += [Rule("null_threshold_validation", "k", "five"), Rule("format_validation", "k", "regex(()"),
+              Rule("format_validation", "k", "regex([xy])")]
     status = [r["status"] for r in validation_report(df, rules, "t", "now").collect()]
-    assert status == ["Failed"] * 4 + ["Passed", "Skipped", "Passed"]
+    assert status == ["Failed"] * 4 + ["Passed", "Skipped", "Passed", "Skipped", "Skipped", "Passed"]

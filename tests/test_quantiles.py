@@ -6,7 +6,8 @@ import math
 import random
 from fractions import Fraction
 
-from costlens.operators.quantiles import approx_lower_quantiles, lower_quantiles, value_bucket, value_weights
+from costlens.operators.quantiles import (approx_lower_quantiles, brackets, lower_quantiles, settle, value_bucket,
+                                          value_weights)
 
 
 def brute(values, weights, p):
@@ -131,3 +132,18 @@ def test_buckets_are_ordered_like_values(spark):
     found = [r[0] for r in df.orderBy("i").select(value_bucket(df["v"])).collect()]
     assert found == sorted(found)
     assert found[5] == 0 and found[4] < 0 < found[6]
+
+
+def test_brackets_settle_to_exact_quantiles(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.choice((None, 0.0, rng.gauss(0, 1e3))), float(i % 7)) for g, n in ((None, 9000), ("b", 3000), ("c", 4), ("d", 30_000))
+            for i in range(n)] + [("e", None, 1.0)]
+    probs = [Fraction(1, 4), Fraction(1, 2), Fraction(7, 8)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(7)
+    for accuracy in (10_000, 400):
+        found = df.groupBy("g").agg(*[brackets(df[c], probs, accuracy).alias(c) for c in ("x", "y")])
+        got = {r.g: (r.x, r.y) for r in settle(found, df, ["g"], ["x", "y"], probs, accuracy).collect()}
+        for g in (None, "b", "c", "d", "e"):
+            for at in (0, 1):
+                values = [r[at + 1] for r in rows if r[0] == g]
+                assert got[g][at] == [brute(values, [1] * len(values), p) for p in probs]
