@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import spec
@@ -39,20 +39,30 @@ def benchmark_lines(lines: DataFrame, exclude: bool = True) -> DataFrame:
     )
 
 
+def cohort_quartiles(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """(cohort, bounds): the exact lower quartiles (first, third) of each metric, as a struct of arrays."""
+    quarters = [Fraction(1, 4), Fraction(3, 4)]
+    found = lines.groupBy("cohort").agg(*[brackets(F.col(m), quarters).alias(m) for m in metrics])
+    return settle(found, lines, ["cohort"], metrics, quarters).select("cohort", F.struct(*metrics).alias("bounds"))
+
+
+def iqr_range(quartiles: Column, factor: float = spec.IQR_FACTOR) -> tuple[Column, Column]:
+    """The lowest and highest value that is no outlier."""
+    low, high = F.get(quartiles, F.lit(0)), F.get(quartiles, F.lit(1))
+    reach = F.lit(factor) * (high - low)
+    return low - reach, high + reach
+
+
 def trimmed_values(lines: DataFrame, metrics: Sequence[str] = tuple(spec.ANALYSED_METRICS),
                    factor: float = spec.IQR_FACTOR) -> DataFrame:
     """Long (line, cohort, order type, quarter, metric, value) rows inside their cohort's IQR bounds."""
     ids = ["invoice_id_line", "cohort", "order_type", "quarter", "_quarter_ord"]
-    lines, quarters = lines.where(F.col("cohort") != ""), [Fraction(1, 4), Fraction(3, 4)]
-    found = lines.groupBy("cohort").agg(*[brackets(F.col(m), quarters).alias(m) for m in metrics])
-    bounds = settle(found, lines, ["cohort"], metrics, quarters).select("cohort", F.struct(*metrics).alias("_bounds"))
+    lines = lines.where(F.col("cohort") != "")
     values = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.col("_bounds")[m].alias("q"))
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.col("bounds")[m].alias("q"))
         for m in metrics])).alias("_v")
-    longed = lines.join(bounds, "cohort").select(*ids, values).select(*ids, "_v.*")
-    low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
-    reach = F.lit(factor) * (high - low)
-    return longed.where(F.col("value").between(low - reach, high + reach)).drop("q")
+    longed = lines.join(cohort_quartiles(lines, metrics), "cohort").select(*ids, values).select(*ids, "_v.*")
+    return longed.where(F.col("value").between(*iqr_range(F.col("q"), factor))).drop("q")
 
 
 def recency_weights(trimmed: DataFrame, quarters: int = spec.RECENCY_QUARTERS,

@@ -14,8 +14,10 @@ from costlens.functions import join_keys
 from costlens.operators import benchmarks as B
 from costlens.operators.aggregate import period_totals
 from costlens.operators.cleanse import conflict_report, long_metrics, remove_outliers, value_counts
+from costlens.operators.customer_names import name_masters
+from costlens.operators.joint_outliers import joint_outliers
+from costlens.operators.months import close_corrections, cost_levels
 from costlens.operators.prepare import current_lines, exclude_pairs, merge_current, SEEN
-from costlens.operators.quantiles import approx_lower_quantiles
 from costlens.operators.selections import selection_alerts as alerts
 from costlens.operators.trends import month_trends
 from costlens.plans.reporting import metric_lines, sales_ledger
@@ -25,6 +27,8 @@ from costlens.sources.tables import check_schema, declared_schema, read_table, t
 CURATED = "curated_sales_ledger"
 RAW = "raw_sales_ledger"
 QUARANTINE = "sales_ledger_quarantine"
+#: Size of the sketches behind the approximate grid; their rank error is about 0.2 %.
+GRID_SKETCH = 2000
 
 
 def ingest_outcome() -> F.Column:
@@ -159,18 +163,21 @@ def benchmark_grid_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_grid_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overall weighted grid from one approximate pass per group.
+    """The overall weighted grid from mergeable sketches, one per group and recency weight.
 
-    Each value's integer weight is applied as a repeat count inside the
-    aggregate's input, bounded by the recency weight (at most 8).
+    A sketch is merged as often as its weight says, so no row is repeated.
     """
     trimmed = _trimmed(spark, data_dir)
     weighted = B.weighted_values(trimmed, B.recency_weights(trimmed))
-    repeated = weighted.select("metric", "order_type", "value",
-                               F.explode(F.array_repeat(F.lit(1), F.col("weight"))).alias("_copy"))
-    q = approx_lower_quantiles(repeated, ["metric", "order_type"], "value", [float(p) for p in spec.GRID])
+    groups = ["metric", "order_type"]
+    size = F.lit(GRID_SKETCH)
+    sketches = weighted.groupBy(*groups, "weight").agg(F.kll_sketch_agg_double("value", size).alias("sketch"))
+    copies = sketches.select(*groups, F.explode(F.array_repeat("sketch", F.col("weight"))).alias("sketch"))
+    merged = copies.groupBy(*groups).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    shares = F.array(*[F.lit(float(p)) for p in spec.GRID])
+    values = merged.select(*groups, F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares)).alias("at", "value"))
     labels = F.array(*[F.lit(x) for x in spec.GRID_LABELS])
-    return q.select("metric", "order_type", F.element_at(labels, F.col("q_index") + 1).alias("percentile"), "value")
+    return values.select(*groups, F.get(labels, F.col("at")).alias("percentile"), "value")
 
 
 def nearest_percentile_p90(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,3 +223,23 @@ def cost_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of the last 24 months fall below the threshold of each analyst's saved selection."""
     return alerts(read_table(spark, data_dir, "user_selections"), metric_lines(spark, data_dir))
+
+
+def month_close_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late and restated lines moved each month's revenue and cost to serve after its close."""
+    return close_corrections(sales_ledger(spark, data_dir))
+
+
+def cost_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting shifts in each customer group's cost to serve per pound."""
+    return cost_levels(current_lines(sales_ledger(spark, data_dir)))
+
+
+def customer_name_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a customer group's name with the master name of its group."""
+    return name_masters(current_lines(sales_ledger(spark, data_dir)))
+
+
+def joint_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines whose cost measures are odd in combination within their cohort."""
+    return joint_outliers(metric_lines(spark, data_dir))

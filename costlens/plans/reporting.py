@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import spec
-from costlens.functions import cohort_key, round_half_up
+from costlens.functions import cohort_key, round_half_up, utc_text
 from costlens.operators import opportunity, quality
 from costlens.operators.aggregate import decode_grain, fill_unknown, period_medians, period_statistics
 from costlens.operators.benchmarks import benchmark_table
@@ -68,6 +68,16 @@ def metric_lines(spark: SparkSession, data_dir: str, materialized: bool = True)
     return materialize(lines) if materialized else lines
 
 
+def stamp(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None) -> str:
+    """The time that marks a run's tables: triggered_on, or else the latest extract of its input.
+
+    So a rerun over the same snapshot writes the same tables.
+    """
+    if triggered_on is None:
+        triggered_on = sales_ledger(spark, data_dir).agg(utc_text(F.max("extract_timestamp"))).first()[0]
+    return run_stamp(triggered_on)
+
+
 def metric_ledger(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Write the prepared ledger for the later jobs and return it.
 
@@ -176,7 +186,7 @@ def _sink(spark: SparkSession, sink):
 def sales_metrics_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                         sink=None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_sales_metric."""
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     table = sales_metrics(metric_lines(spark, data_dir), load_date)
     rules = rules_table(spark, data_dir) if validate else None
     return publish(table, T_SALES_METRIC, rules, _sink(spark, sink), load_date)
@@ -191,7 +201,7 @@ def sales_metrics_approx_medians(spark: SparkSession, data_dir: str) -> DataFram
 def dimensions_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                      sink=None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_dimensions."""
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     table = dimensions(metric_lines(spark, data_dir), load_date)
     rules = rules_table(spark, data_dir) if validate else None
     return publish(table, T_DIMENSIONS, rules, _sink(spark, sink), load_date)
@@ -200,7 +210,7 @@ def dimensions_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt
 def benchmarks_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                      sink=None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_benchmark."""
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     table = benchmark_table(metric_lines(spark, data_dir), load_date)
     rules = rules_table(spark, data_dir) if validate else None
     return publish(table, T_BENCHMARK, rules, _sink(spark, sink), load_date)
@@ -216,7 +226,7 @@ def _benchmarks_for(spark: SparkSession, data_dir: str, load_date: str, benchmar
 def breach_rf_bad_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                         sink=None, benchmarks: DataFrame | None = None, validate: bool = True) -> DataFrame:
     """Build and publish t_recency_frequency_bad: breaches below the bad benchmark, scored."""
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     lines = metric_lines(spark, data_dir)
     bench = _benchmarks_for(spark, data_dir, load_date, benchmarks, lines)
     table = breach_table(lines, bench, "bad", load_date)
@@ -227,7 +237,7 @@ def breach_rf_bad_table(spark: SparkSession, data_dir: str, triggered_on: str |
 def breach_rf_good_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                          sink=None, benchmarks: DataFrame | None = None, validate: bool = True) -> DataFrame:
     """Build and publish t_recency_frequency_good: breaches above the good benchmark, scored."""
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     lines = metric_lines(spark, data_dir)
     bench = _benchmarks_for(spark, data_dir, load_date, benchmarks, lines)
     table = breach_table(lines, bench, "good", load_date)
@@ -238,7 +248,7 @@ def breach_rf_good_table(spark: SparkSession, data_dir: str, triggered_on: str |
 def breach_counts_table(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                         sink=None, benchmarks: DataFrame | None = None, validate: bool = True) -> DataFrame:
     """Build, validate and publish t_recency_frequency: bad-benchmark breach recency and frequency."""
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     lines = metric_lines(spark, data_dir)
     bench = _benchmarks_for(spark, data_dir, load_date, benchmarks, lines)
     table = breach_table(lines, bench, "bad", load_date, scored=False)
@@ -248,7 +258,7 @@ def breach_counts_table(spark: SparkSession, data_dir: str, triggered_on: str |
 
 def breach_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grains per recency-frequency segment, per metric, for the bad and good tables."""
-    load_date = run_stamp()
+    load_date = stamp(spark, data_dir)
     lines = metric_lines(spark, data_dir)
     bench = materialize(benchmark_table(lines, load_date))
     out = None
@@ -267,7 +277,7 @@ def breach_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_rf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and money of every grain's breaches with their scores, per benchmark and metric."""
     lines = metric_lines(spark, data_dir)
-    bench = materialize(benchmark_table(lines, run_stamp()))
+    bench = materialize(benchmark_table(lines, stamp(spark, data_dir)))
     values = ["recency", "frequency", "monetary"]
     out = None
     for direction in ("bad", "good"):
@@ -285,7 +295,7 @@ def breach_rf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money each customer and product type would gain at the bad and the good benchmark of each cost measure."""
     lines = metric_lines(spark, data_dir)
-    bench = materialize(benchmark_table(lines, run_stamp()))
+    bench = materialize(benchmark_table(lines, stamp(spark, data_dir)))
     return opportunity.benchmark_gaps(breach_lines(lines), bench)
 
 
@@ -297,7 +307,7 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rf_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach recency and frequency cut points at a one-percent rank error."""
-    load_date = run_stamp()
+    load_date = stamp(spark, data_dir)
     lines = metric_lines(spark, data_dir)
     bench = benchmark_table(lines, load_date)
     wide = wide_benchmarks(bench, "bad_benchmark")
@@ -315,7 +325,7 @@ def refresh_run(spark: SparkSession, data_dir: str, triggered_on: str | _dt.date
     later ones.  Returns (table_name, rows, load_date) per table written.
     """
     sink = _sink(spark, sink)
-    load_date = run_stamp(triggered_on)
+    load_date = stamp(spark, data_dir, triggered_on)
     rules = rules_table(spark, data_dir)
     lines = metric_lines(spark, data_dir)
     written = []
@@ -353,7 +363,7 @@ def _build_all(spark: SparkSession, data_dir: str, load_date: str) -> dict[str,
 
 def dq_report(spark: SparkSession, data_dir: str, table: str = T_SALES_METRIC) -> DataFrame:
     """Status row per quality rule of the t_sales_metric table (or another published table)."""
-    load_date = run_stamp()
+    load_date = stamp(spark, data_dir)
     builders = {
         T_SALES_METRIC: lambda lines: sales_metrics(lines, load_date),
         T_DIMENSIONS: lambda lines: dimensions(lines, load_date),
@@ -367,7 +377,7 @@ def dq_report(spark: SparkSession, data_dir: str, table: str = T_SALES_METRIC) -
 
 def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed, failed, skipped and score of each of the four published tables."""
-    load_date = run_stamp()
+    load_date = stamp(spark, data_dir)
     rules = rules_table(spark, data_dir)
     reports = None
     for name, table in _build_all(spark, data_dir, load_date).items():
@@ -378,7 +388,7 @@ def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_publish(spark: SparkSession, data_dir: str, triggered_on: str | _dt.datetime | None = None,
                          sink=None, report_sink=None, raise_on_block: bool = True) -> DataFrame:
-    """Validate each reporting table, append the stamped report, publish only tables that pass.
+    """Validate each reporting table, append the report stamped with the run's own time, publish only tables that pass.
 
     A table is written when its score reaches its required score (75 when
     the rules name none).  Once everything that may be written is written,
@@ -387,12 +397,12 @@ def quality_gate_publish(spark: SparkSession, data_dir: str, triggered_on: str |
     """
     sink = _sink(spark, sink)
     report_sink = sink if report_sink is None else report_sink
-    load_date = run_stamp(triggered_on)
+    load_date, reported = stamp(spark, data_dir, triggered_on), run_stamp(triggered_on)
     rules = rules_table(spark, data_dir)
     outcome, blocked = [], []
     for name, table in _build_all(spark, data_dir, load_date).items():
         table = materialize(table)
-        report, score, required = check_table(table, name, rules, load_date)
+        report, score, required = check_table(table, name, rules, reported)
         report_sink.write(report, REPORT_TABLE, "append")
         ok = score >= required
         if ok:

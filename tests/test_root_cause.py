@@ -11,6 +11,7 @@ import pytest
 from costlens import spec
 from costlens.operators import root_cause as RC
 from costlens.plans import analysis, diagnostics, reporting
+from tests.oracle import compare, duck_rows, sql_for
 
 KEY = list(spec.ENTITY_KEY)
 
@@ -90,20 +91,22 @@ def test_unknown_mode_is_rejected():
         RC.get_mode("margin")
 
 
-def test_approx_medians_are_within_the_rank_band(spark, sf001):
-    approx = reporting.sales_metrics_approx_medians(spark, sf001)
-    exact = reporting.sales_metrics_table(spark, sf001, validate=False, sink=None)
-    keys = [*reporting.SALES_KEYS, "fiscal_year"]
-    joined = approx.alias("a").join(exact.alias("e"), keys)
-    # on groups this small the sketch is exact
-    col = "cost_to_serve_median"
-    diff = joined.where(~joined[f"a.{col}"].eqNullSafe(joined[f"e.{col}"])).count()
-    assert diff == 0
+def test_approx_medians_of_small_groups_are_exact(spark, sf001):
+    keys = ", ".join([*reporting.SALES_KEYS, "fiscal_year", *[f"{m}_median" for m in spec.ANALYSED_METRICS]])
+    compare(reporting.sales_metrics_approx_medians(spark, sf001), sf001, f"SELECT {keys} FROM ({sql_for('sales_metrics_table')})")
 
 
 def test_approx_grid_is_within_the_weight_band(spark, sf001):
-    approx = analysis.benchmark_grid_approx(spark, sf001).toPandas()
-    exact = analysis.benchmark_grid_overall(spark, sf001).toPandas()
-    assert len(approx) == len(exact)
-    merged = approx.merge(exact, on=["metric", "order_type", "percentile"], how="outer", suffixes=("_a", "_e"))
-    assert merged["value_a"].notna().all() and merged["value_e"].notna().all()
+    weights = sql_for("benchmark_grid_overall").partition("ps AS (")[0].rstrip().rstrip(",")
+    _, rows = duck_rows(sf001, f"{weights} SELECT metric, order_type, value, c, t FROM cum ORDER BY ALL")
+    reached, before, total, seen = {}, {}, {}, {}
+    for metric, order_type, value, weight, all_weight in rows:
+        group = metric, order_type
+        reached[*group, value], before[*group, value] = weight, seen.get(group, 0)
+        seen[group], total[group] = weight, all_weight
+    found = analysis.benchmark_grid_approx(spark, sf001).collect()
+    assert len(found) == 19 * len(total)
+    for r in found:
+        whole, share = float(total[r.metric, r.order_type]), int(r.percentile[1:]) / 100
+        assert float(before[r.metric, r.order_type, r.value]) <= (share + 0.01) * whole + 1e-6
+        assert float(reached[r.metric, r.order_type, r.value]) >= (share - 0.01) * whole - 1e-6
