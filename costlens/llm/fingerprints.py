@@ -34,11 +34,10 @@ def _terms(text: Column) -> Column:
     return F.flatten(F.transform(F.filter(F.array(hashes), lambda h: F.size(h) > 0), runs))
 
 
-def _uniform(bits: Column) -> Column:
-    """The product of two uniform numbers in (0, 1] from the halves of a hash."""
-    low = (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 1).cast("double")
-    high = (F.shiftrightunsigned(bits, 32) + 1).cast("double")
-    return low * high * F.lit(2.0**-64)
+def _uniform(bits: Column, start: int, width: int) -> Column:
+    """A number in (0, 1] from `width` bits of a hash, scaled by 2 ** width."""
+    part = F.shiftrightunsigned(bits, start) if start else bits
+    return (part.bitwiseAND(F.lit((1 << width) - 1)) + 1).cast("double")
 
 
 def weighted_fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text",
@@ -52,13 +51,15 @@ def weighted_fingerprints(texts: DataFrame, keys: list[str], text_col: str = "te
     terms = counted.select(*keys, F.col("t.term").alias("term"), F.ln("t.weight").alias("level"))
 
     def draw(i: int) -> Column:
-        first = F.xxhash64("term", F.lit(i))
-        r = -F.ln(_uniform(first))
-        c = F.ln(-F.ln(_uniform(F.xxhash64("term", F.lit(-1 - i)))))
-        beta = F.shiftrightunsigned(F.xxhash64(F.lit(i), "term"), 11).cast("double") * F.lit(2.0**-53)
+        # Two hashes hold the bits of all five uniform numbers; a product of two makes a gamma variable.
+        first, second = F.xxhash64("term", F.lit(i)), F.xxhash64("term", F.lit(-1 - i))
+        r = -F.ln(_uniform(first, 0, 32) * _uniform(first, 32, 32) * F.lit(2.0**-64))
+        c = F.ln(-F.ln(_uniform(second, 0, 24) * _uniform(second, 24, 24) * F.lit(2.0**-48)))
+        beta = F.shiftrightunsigned(second, 48).cast("double") * F.lit(2.0**-16)
         step = F.floor(F.col("level") / r + beta)
         order = ((c - r * (step - beta + 1) + 128) * F.lit(2.0**31)).cast("bigint")
-        name = F.xxhash64("term", step).bitwiseAND(F.lit((1 << NAME_BITS) - 1))
+        low = F.lit((1 << NAME_BITS) - 1)
+        name = (F.shiftrightunsigned(first, 20) + step.bitwiseAND(low) * F.lit(0x9E3779)).bitwiseAND(low)
         return F.min(F.shiftleft(order, NAME_BITS) + name)
 
     found = terms.groupBy(*keys).agg(*[draw(i).alias(f"s{i}") for i in range(samples)])
