@@ -19,6 +19,7 @@ from costlens.operators import opportunity, quality
 from costlens.operators.aggregate import decode_grain, fill_unknown, period_medians, period_statistics
 from costlens.operators.benchmarks import benchmark_table
 from costlens.operators.cleanse import harmonize_dominant
+from costlens.operators.cost_drivers import cost_rises
 from costlens.operators.prepare import (
     METRIC_LEDGER_COLUMNS,
     current_lines,
@@ -305,6 +306,12 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity.profit_bridge(metric_lines(spark, data_dir), latest)
 
 
+def cost_rise_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of dimensions in which cost to serve per pound rose most between the last two years."""
+    latest = current_lines(sales_ledger(spark, data_dir)).select(F.max("invoice_date")).scalar()
+    return cost_rises(metric_lines(spark, data_dir), latest)
+
+
 def rf_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach recency and frequency cut points at a one-percent rank error."""
     load_date = stamp(spark, data_dir)
