@@ -21,8 +21,8 @@ from costlens.runtime import materialize
 WINDOW = 8
 #: Tokens that must agree in a row; a shorter question must agree as a whole.
 MIN_RUN = 12
-#: Runs with changed values need so many words outside placeholders, and questions so many besides numbers and units;
-#: with fewer they are too common to tell apart.
+#: Runs with changed values need so many words outside placeholders.  Questions with fewer words besides numbers and
+#: units are searched word for word, if they have so many tokens at all; shorter ones are too common to tell apart.
 MIN_WORDS = 4
 #: The benchmark's windows are sent to all workers up to so many rows, about 40 MB; beyond that, both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
@@ -67,21 +67,46 @@ def _named(tokens: Column, codes: Column) -> Column:
     return F.zip_with(tokens, codes, code)
 
 
+def _verbatim(tokens: Column) -> Column:
+    """A hash per token in any letter case, without placeholders."""
+    return F.transform(tokens, lambda t: F.xxhash64(_folded(t)))
+
+
+def _is_word(code: Column) -> Column:
+    return ~code.between(_NUMBER, _UNIT)
+
+
 def _words(codes: Column) -> Column:
-    return F.size(F.filter(codes, lambda c: ~c.between(_NUMBER, _UNIT)))
+    return F.size(F.filter(codes, _is_word))
+
+
+def _no_windows() -> Column:
+    return F.array().cast("array<struct<at:int,hash:bigint>>")
 
 
-def _windows(codes: Column, width: int, step: int) -> Column:
-    """(at, hash) of the windows that begin at every step-th token."""
+def _windows(codes: Column, width: int, step: int, also: Column | None = None) -> Column:
+    """(at, hash) of the windows that begin at every step-th token, and at the places in `also`."""
     last = F.size(codes) - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+    starts = F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step))
+    starts = F.when(last >= 0, starts if also is None else F.concat(starts, also))
     return F.coalesce(F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.lit(width), *[F.get(codes, i + k) for k in range(width)]).alias("hash"))),
-        F.array().cast("array<struct<at:int,hash:bigint>>"))
+        i.alias("at"), F.xxhash64(F.lit(width), *[F.get(codes, i + k) for k in range(width)]).alias("hash"))), _no_windows())
 
 
-def _longest_run(text: Column, question: Column, shift: Column) -> Column:
-    """(run, same) of the longest run that counts, where text token i + shift faces question token i.
+def _beside_gaps(codes: Column) -> Column:
+    """Starts of the windows that hold a single word, at their edge, beside a window of placeholders alone.
+
+    Windows of placeholders alone fit too many texts and are never looked up.
+    A run that has a word, but only such windows at every step-th token, holds one of these.
+    """
+    places = F.array_compact(F.transform(codes, lambda c, i: F.when(_is_word(c), i)))
+    return once(places, lambda p: F.array_compact(F.flatten(F.transform(p, lambda at, j: F.array(
+        F.when(F.coalesce(F.get(p, j + 1), F.size(codes)) - at > WINDOW, at),
+        F.when(at - F.coalesce(F.when(j > 0, F.get(p, j - 1)), F.lit(-1)) > WINDOW, at - (WINDOW - 1)))))))
+
+
+def _longest_run(faced: Column, question: Column) -> Column:
+    """(run, same) of the longest run that counts, where token i of `faced` faces question token i.
 
     `same` says whether all its values are the question's.  The run is 0 if none counts.
     """
@@ -138,9 +163,7 @@ def _longest_run(text: Column, question: Column, shift: Column) -> Column:
                     lambda part: F.size(F.filter(part, lambda c: ~c["slot"])) >= MIN_WORDS),
             longest(all_cells, changed, lambda part: F.lit(True))))
 
-    faced = once(_tokens(text), lambda tokens: F.transform(
-        question, lambda _, i: F.coalesce(F.when(i + shift >= 0, F.get(tokens, i + shift)), F.lit(""))))
-    return once(once(faced, cells), best)
+    return once(cells(faced), best)
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -152,43 +175,68 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     any letter case, with the same or other numbers and units, or if it has
     other names too and capitals where the question has them.  A run ends where
     a value conflicts with an earlier one, and the next begins there; runs that
-    are the question's word for word need no such test.  `changed` says whether values in
+    are the question's word for word need no such test.  Questions with fewer than MIN_WORDS
+    words besides numbers and units are found word for word only, and those with fewer
+    than MIN_WORDS tokens not at all.  `changed` says whether values in
     placeholders differ from the question's.  Null and empty texts match
     nothing, and rows without an id are not reported.  Rows that repeat an id
     are searched together; equal items are all reported.
     """
+    size, step = F.size("question"), MIN_RUN - WINDOW + 1
     questions = materialize(
         benchmark.select(F.col(item_col).alias("item_id"), _tokens(F.col(question_col)).alias("question"))
-        .withColumn("codes", _codes(F.col("question")))
-        .withColumn("named", _named(F.col("question"), F.col("codes")))
-        .where(_words(F.col("codes")) >= MIN_WORDS))
-    size = F.size("codes")
-    short = sorted(r[0] for r in questions.where(size < MIN_RUN).select(size).distinct().collect())  # at most MIN_RUN values
-    # A run of MIN_RUN tokens holds a whole window that begins at a multiple of this step.
-    widths = [(WINDOW, MIN_RUN - WINDOW + 1), *[(n, 1) for n in short]]
+        .where(size >= MIN_WORDS)
+        .withColumns({"codes": _codes(F.col("question")), "wording": F.xxhash64("question")})
+        .withColumns({"named": _named(F.col("question"), F.col("codes")), "few_words": _words(F.col("codes")) < MIN_WORDS}))
     own_width = F.when(size < MIN_RUN, size).otherwise(WINDOW)
-    no_windows = F.array().cast("array<struct<at:int,hash:bigint>>")
-    wanted = questions.select("item_id", F.explode(F.concat(*[
-        F.when((own_width == width) & enough, _windows(F.col(form), width, 1)).otherwise(no_windows)
-        for width, _ in widths for form, enough in (("codes", F.lit(True)), ("named", _words(F.col("named")) >= MIN_WORDS))
-    ])).alias("w"))
-    wanted = materialize(
-        wanted.select("item_id", F.col("w.at").alias("question_at"), F.col("w.hash").alias("hash")).distinct())
+    # A run of MIN_RUN tokens holds a whole window that begins at a multiple of the step; there are at most MIN_RUN widths.
+    used = [(r[0], r[1], r[2]) for r in questions.select("few_words", own_width, size < MIN_RUN).distinct().collect()]
+    widths, verbatim = ([(n, 1 if whole else step) for few, n, whole in sorted(used) if few == kind] for kind in (False, True))
+
+    def wanted_windows(form: Column, kind: Column, own: list[tuple[int, int]], least: int) -> list[Column]:
+        """The windows of every width in use that hold at least so many words."""
+        return [F.when((own_width == n) & ((size < MIN_RUN) == (by == 1)) & kind, F.filter(
+            _windows(form, n, 1), lambda w: _words(F.slice(form, w["at"] + 1, F.lit(n))) >= least)).otherwise(_no_windows())
+            for n, by in own]
+
+    few, named = F.col("few_words"), F.col("named")
+    wanted = questions.select("item_id", "wording", size.alias("question_tokens"), F.explode(F.concat(
+        _no_windows(), *wanted_windows(F.col("codes"), ~few, widths, 1),
+        *wanted_windows(named, ~few & (_words(named) >= MIN_WORDS), widths, 1),
+        *wanted_windows(_verbatim(F.col("question")), few, verbatim, 0))).alias("w"))
+    wanted = materialize(wanted.select("item_id", "wording", "question_tokens", F.col("w.at").alias("question_at"),
+                                       F.col("w.hash").alias("hash")).distinct())
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    def all_windows(codes: Column) -> Column:
-        return F.concat(*[_windows(codes, width, step) for width, step in widths])
+    def template_windows(codes: Column) -> Column:
+        return F.concat(_no_windows(), *[_windows(codes, n, by, _beside_gaps(codes) if by > 1 else None) for n, by in widths])
+
+    def text_windows(tokens: Column) -> Column:
+        templates = once(_codes(tokens), lambda codes: F.concat(
+            template_windows(codes), once(_named(tokens, codes), template_windows)))
+        if not verbatim:
+            return templates
+        return F.concat(templates, once(_verbatim(tokens), lambda codes: F.concat(*[_windows(codes, n, by) for n, by in verbatim])))
 
-    windows = texts.select("doc_id", F.explode(once(_tokens(F.col("text")), lambda tokens: once(
-        _codes(tokens), lambda codes: F.concat(all_windows(codes), once(_named(tokens, codes), all_windows))))).alias("w"))
+    windows = texts.select("doc_id", F.explode(once(_tokens(F.col("text")), text_windows)).alias("w"))
+    hit = F.struct("item_id", "wording", "question_tokens", (F.col("at") - F.col("question_at")).alias("shift"))
     hits = materialize(
         windows.select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(wanted, "hash")
-        .select("doc_id", "item_id", (F.col("at") - F.col("question_at")).alias("shift")).distinct())
-    aligned = (texts.join(hits, "doc_id").join(questions.select("item_id", "question"), "item_id")
-               .select("doc_id", "item_id", F.size("question").alias("question_tokens"),
-                       _longest_run(F.col("text"), F.col("question"), F.col("shift")).alias("found")))
+        .groupBy("doc_id").agg(F.collect_set(hit).alias("hits")))
+
+    def faced(tokens: Column, h: Column) -> Column:
+        """The tokens that face the question's, empty where the text has none."""
+        places = F.sequence(h["shift"], h["shift"] + h["question_tokens"] - 1)
+        return F.transform(places, lambda i: F.coalesce(F.when(i >= 0, F.get(tokens, i)), F.lit("")))
+
+    # A text is cut into tokens once, for all its hits.
+    around = texts.join(hits, "doc_id").select("doc_id", F.explode(once(_tokens(F.col("text")), lambda tokens: F.transform(
+        "hits", lambda h: F.struct(h["item_id"], h["wording"], faced(tokens, h).alias("faced"))))).alias("h"))
+    aligned = (around.select("doc_id", "h.*").join(questions.select("item_id", "wording", "question"), ["item_id", "wording"])
+               .select("doc_id", "item_id", size.alias("question_tokens"),
+                       _longest_run(F.col("faced"), F.col("question")).alias("found")))
     best = F.max(F.struct("found.run", "question_tokens", "found.same"))
     return aligned.where("found.run > 0").groupBy("doc_id", "item_id").agg(best.alias("b")).select(
         "doc_id", "item_id", "b.run", "b.question_tokens", (~F.col("b.same")).alias("changed"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -140,6 +141,31 @@ def test_benchmark_runs_end_at_conflicting_values(spark):
     assert find_in(spark, QUESTION, texts) == {0: (16, False), 1: (22, True), 2: (16, True)}
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    around = words(11, 30)
+    texts = [f"{around} WHAT is 12 times 30? {around}", f"{around} What is 12 times 31? {around}", "What is 12 times 30?", around]
+    assert find_in(spark, "What is 12 times 30?", texts) == {0: (5, False), 2: (5, False)}
+    assert find_in(spark, "12 of 30", ["12 of 30"]) == {}
+
+
+def test_runs_with_many_placeholders_are_found_wherever_they_begin(spark):
+    names = "Ada Bob Cleo Dan Eve Finn Gus Hal Ida"
+    others = "Kim Leo Mia Ned Oda Pia Quin Rex Sue"
+    for question, changed in ((f"{names} share one big cake", f"{others} share one big cake"),
+                              (f"they all like {names} too", f"they all like {others} too")):
+        texts = [f"{words(12, before)} {changed} {words(13, 9)}" for before in range(1, 7)]
+        assert find_in(spark, question, texts) == {i: (13, True) for i in range(6)}
+
+
+def test_long_texts_of_names_or_numbers_take_time_in_proportion(spark):
+    """A question with many names hits no text of capitals by its names alone."""
+    question = "Ada Bob Cleo Dan Eve Finn Gus Hal share one big cake with 1 2 3 4 5 6 7 8 9 friends"
+    capitals, numbers = words(14, 60_000).upper(), " ".join(map(str, range(60_000)))
+    began = time.monotonic()
+    assert find_in(spark, question, [capitals, numbers, f"{capitals} {question.upper()}"]) == {2: (23, False)}
+    assert time.monotonic() - began < 60
+
+
 def test_licence_notices(spark):
     texts = ["released under the MIT  license", f"{words(5, 30)}\nLicensed under CC BY-NC 4.0.\n{words(6, 30)}", words(7, 9), None, ""]
     docs = spark.createDataFrame([(i, t, "l", 1) for i, t in enumerate(texts)], DOCS)
