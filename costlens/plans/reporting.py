@@ -331,10 +331,12 @@ def refresh_run(spark: SparkSession, data_dir: str, triggered_on: str | _dt.date
     benchmark table just published.  A failed step raises and stops the
     later ones.  Returns (table_name, rows, load_date) per table written.
     """
-    sink = _sink(spark, sink)
     load_date = stamp(spark, data_dir, triggered_on)
-    rules = rules_table(spark, data_dir)
-    lines = metric_lines(spark, data_dir)
+    return rebuild_tables(metric_lines(spark, data_dir), rules_table(spark, data_dir), _sink(spark, sink), load_date)
+
+
+def rebuild_tables(lines: DataFrame, rules: DataFrame, sink, load_date: str) -> DataFrame:
+    """Build and publish every reporting table from prepared lines; see `refresh_run`."""
     written = []
 
     def step(name: str, table: DataFrame) -> DataFrame:
@@ -349,7 +351,7 @@ def refresh_run(spark: SparkSession, data_dir: str, triggered_on: str | _dt.date
     step(T_RF_BAD, breach_table(lines, bench, "bad", load_date))
     step(T_RF_GOOD, breach_table(lines, bench, "good", load_date))
     step(T_RF, breach_table(lines, bench, "bad", load_date, scored=False))
-    return spark.createDataFrame(
+    return lines.sparkSession.createDataFrame(
         [(n, r, load_date) for n, r in written], "table_name string, rows bigint, load_date string"
     )
 
