@@ -64,7 +64,7 @@ def weighted_fingerprints(texts: DataFrame, keys: list[str], text_col: str = "te
 
     found = terms.groupBy(*keys).agg(*[draw(i).alias(f"s{i}") for i in range(samples)])
     return found.select(*keys, F.array(*[
-        F.coalesce(F.col(f"s{i}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)) for i in range(samples)
+        F.coalesce(F.col(f"s{i}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)), F.lit(0)).cast("int") for i in range(samples)
     ]).alias("fingerprint"))
 
 
