@@ -116,8 +116,9 @@ def _count_distinct_if(cond: Column, c: str) -> Column:
     return F.count_distinct(F.when(cond, F.col(c)))
 
 
-def key_counts(lines: DataFrame, key: Sequence[str], products: bool = True, commodities: bool = False) -> DataFrame:
-    """Distinct orders, products, commodities and return orders per key.
+def key_counts(lines: DataFrame, key: Sequence[str], products: bool = True, commodities: bool = False,
+               more: Sequence[Column] = ()) -> DataFrame:
+    """Distinct orders, products, commodities and return orders per key, and the aggregates in `more`.
 
     `return_order_count` is null, not 0, for a key with no return line.
     """
@@ -128,7 +129,7 @@ def key_counts(lines: DataFrame, key: Sequence[str], products: bool = True, comm
         aggs.append(F.count_distinct("commodity_code").alias("commodity_count"))
     aggs.append(_count_distinct_if(_is_return(), "ledger_id").alias("_returns"))
     aggs.append(F.count_if(_is_return()).alias("_return_rows"))
-    agg = lines.groupBy(*key).agg(*aggs)
+    agg = lines.groupBy(*key).agg(*aggs, *more)
     out = agg.withColumn("return_order_count", F.when(F.col("_return_rows") > 0, F.col("_returns")))
     return out.drop("_returns", "_return_rows")
 
@@ -209,14 +210,15 @@ def account_type(outside_rep: Column, inside_label: str = spec.INSIDE_SALES,
 PERIOD_SUMS = ["ship_qty", "net_revenue", "cogs", "cost_to_serve", "gross_profit", "enterprise_profit"]
 
 
-def period_rollup(lines: DataFrame, key: str = "bill_to_customer_id", date_col: str = "invoice_date") -> DataFrame:
+def period_rollup(ledger: DataFrame, key: str = "bill_to_customer_id", date_col: str = "invoice_date") -> DataFrame:
     """Totals over the last 3, 6 and 12 calendar months and year to date, per customer.
 
-    Each line is tagged with every period it falls in (at most four), and one
-    aggregate groups by customer and period.  The anchor is the latest date,
-    a scalar subquery.
+    Copies of a line are identical, so older lines are left out before each
+    line is kept once.  A line is tagged with every period it falls in (at most
+    four), and one aggregate groups by customer and period.  The anchor is the
+    latest date, a scalar subquery that reads the date column alone.
     """
-    anchor = lines.select(F.max(date_col)).scalar()
+    anchor = ledger.select(F.max(date_col)).scalar()
     month_start = F.trunc(anchor, "month")
     d = F.col(date_col)
     periods = F.array(
@@ -225,7 +227,7 @@ def period_rollup(lines: DataFrame, key: str = "bill_to_customer_id", date_col:
         F.when(d >= F.add_months(month_start, -11), F.lit("L12")),
         F.when(d >= F.trunc(anchor, "year"), F.lit("YTD")),
     )
-    recent = lines.where((d <= anchor) & (d >= F.least(F.add_months(month_start, -11), F.trunc(anchor, "year"))))
+    recent = distinct_lines(ledger.where(d >= F.least(F.add_months(month_start, -11), F.trunc(anchor, "year"))))
     tagged = recent.select(key, F.explode(periods).alias("time_period"), *PERIOD_SUMS).where(
         F.col("time_period").isNotNull()
     )

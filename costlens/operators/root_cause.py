@@ -80,8 +80,11 @@ def group_zscores(df: DataFrame, cols: Sequence[str], group: Sequence[str] = (PE
 
 
 def weighted_means(df: DataFrame, cols: Sequence[str], weight: str = "Sales", group: Sequence[str] = (PEER,),
-                   prefix: str = "weighted_") -> DataFrame:
-    """sum(x * w) / sum(w) per group over rows where both are non-null; null on a zero weight sum."""
+                   prefix: str = "weighted_", more: Sequence[Column] = ()) -> DataFrame:
+    """sum(x * w) / sum(w) per group over rows where both are non-null; null on a zero weight sum.
+
+    The aggregates in `more` come from the same pass.
+    """
     aggs = []
     for c in cols:
         x, w = F.col(c).cast("double"), F.col(weight).cast("double")
@@ -89,7 +92,7 @@ def weighted_means(df: DataFrame, cols: Sequence[str], weight: str = "Sales", gr
         num, den = F.sum(F.when(both, x * w)), F.sum(F.when(both, w))
         aggs.append(F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(num / den)
                     .alias(f"{prefix}{c}"))
-    return df.groupBy(*group).agg(*aggs)
+    return df.groupBy(*group).agg(*more, *aggs)
 
 
 def keep_max_qty(summary: DataFrame) -> DataFrame:
@@ -153,8 +156,7 @@ def priority_cases(summary: DataFrame, monthly: DataFrame, mode_name: str, min_s
                    floor_share: float = 0.6, final_cut: Fraction = Fraction(30, 100)) -> DataFrame:
     """High-priority entities of one mode, with rate, cost and both scores."""
     mode = get_mode(mode_name)
-    entities = join_keys(summary, keep_max_qty(summary).select(*KEY), KEY, "left_semi")
-    step1 = materialize(scored_candidates(entities, mode, min_sales))
+    step1 = materialize(scored_candidates(keep_max_qty(summary), mode, min_sales))
 
     b = scalar_row(global_bounds(step1, ["rate", "cost"], Fraction(1, 100), Fraction(99, 100)))
     if not b or b["_lo_rate"] is None:

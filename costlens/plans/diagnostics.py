@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import spec
-from costlens.functions import join_keys
 from costlens.functions.names import normalize_name
 from costlens.operators import distribution as D
 from costlens.operators import peers as P
@@ -68,13 +67,9 @@ def entity_rate_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_type_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales-weighted mean return and cost rates per product type."""
-    summary = D.entity_summary(lines(spark, data_dir))
     rates = ["return_rate_pct", "Tier_2_Costs_pct", "Tiers_1_2_Costs_pct"]
-    means = RC.weighted_means(summary, rates)
-    sales = summary.groupBy("product_type").agg(F.sum("Sales").cast(D.MONEY).alias("sales"))
-    return join_keys(sales, means, ["product_type"], "inner").select(
-        "product_type", "sales", *[f"weighted_{r}" for r in rates]
-    )
+    sales = F.sum("Sales").cast(D.MONEY).alias("sales")
+    return RC.weighted_means(D.entity_summary(lines(spark, data_dir)), rates, more=[sales])
 
 
 def _root_cause(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
@@ -101,8 +96,7 @@ def root_cause_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_cause_extreme_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities beyond the 99th cost percentile in each mode, reported apart from scoring."""
-    summary = materialize(D.entity_summary(lines(spark, data_dir)))
-    entities = join_keys(summary, RC.keep_max_qty(summary).select(*KEY), KEY, "left_semi")
+    entities = materialize(RC.keep_max_qty(D.entity_summary(lines(spark, data_dir))))
     out = None
     for name in RC.MODES:
         cases = RC.extreme_cases(RC.scored_candidates(entities, RC.get_mode(name)))
@@ -165,15 +159,12 @@ def sales_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: order, product, commodity and return counts, revenue, spend band, outside share."""
-    distinct = lines(spark, data_dir)
     key = ["bill_to_customer_id"]
-    counts = D.key_counts(distinct, key, products=True, commodities=True)
-    extra = distinct.groupBy(*key).agg(
+    facts = D.key_counts(lines(spark, data_dir), key, products=True, commodities=True, more=[
         F.sum("net_revenue").cast(D.MONEY).alias("net_revenue"),
         (F.count_if(F.col("outside_sales_id").isNull()) / F.count(F.lit(1))).cast("double").alias("outside_share"),
-    )
-    joined = join_keys(counts, extra, key, "inner")
-    return joined.select(
+    ])
+    return facts.select(
         *key, "order_count", "sku_count", "commodity_count", "return_order_count", "net_revenue",
         D.spend_band(F.col("net_revenue")).alias("net_customer_spend"), "outside_share",
     )
@@ -181,7 +172,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: revenue, cost and profit over the last 3, 6, 12 months and year to date."""
-    return D.period_rollup(lines(spark, data_dir))
+    return D.period_rollup(ledger(spark, data_dir))
 
 
 def customer_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,26 @@ def test_priority_cases_match_brute_force(spark, sf001, mode):
     assert len(got) > 0
 
 
+def test_extreme_cases_match_brute_force(spark, sf001):
+    entities = diagnostics.entity_summary(spark, sf001).toPandas()
+    entities = entities[entities["commodity_code"].notna() & (entities["commodity_code"] != "UNKNOWN")]
+    entities["_qty"] = -entities["Totalqty"].astype(float)
+    order = ["_qty", "price_class", "customer_type", "bill_to_customer_name"]
+    top = entities.sort_values(order, na_position="first").groupby(
+        ["bill_to_customer_id", "commodity_code", "product_type"], dropna=False).head(1)
+    want = set()
+    for name, rate, cost in (("return", "return_rate_pct", "CostOfReturn"), ("tier2costs", "Tier_2_Costs_pct", "Tier_2_Costs"),
+                             ("costtoserve", "Tiers_1_2_Costs_pct", "Cost_to_Serve_Tiers_1_2")):
+        rates, costs = top[rate].astype(float).abs(), -top[cost].astype(float)
+        keep = rates.notna() & costs.notna() & (top["Sales"].astype(float) >= 1000)
+        if name == "return":
+            keep &= (top["HasReturn"] > 0) & (rates > 0) & (rates <= 100)
+        beyond = top[keep & (costs > lower_q(costs[keep], 0.99))]
+        want |= {(name, *[None if pd.isna(v) else v for v in row]) for row in beyond[KEY].itertuples(index=False)}
+    found = diagnostics.root_cause_extreme_cases(spark, sf001).collect()
+    assert {(r["mode"], *[r[k] for k in KEY]) for r in found} == want and len(found) == len(want) > 3
+
+
 def test_unknown_mode_is_rejected():
     with pytest.raises(ValueError):
         RC.get_mode("margin")
