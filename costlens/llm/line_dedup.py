@@ -46,8 +46,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and lose nothing.  All other columns pass through unchanged.
     """
     found = materialize(_occurrences(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_chars))
-    shared = (found.groupBy("key").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
-              .where(F.col("docs") >= min_docs).select("key", "keeper"))
+    # Stored first, the shared lines have a known size: they are broadcast if few, and else the join splits the commonest.
+    shared = materialize(found.groupBy("key").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
+                         .where(F.col("docs") >= min_docs).select("key", "keeper"))
     drops = (found.join(shared, "key").where("id != keeper")
              .groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines")))
     # Positions are joined by id and text, so that rows repeating an id with another text keep their own lines.

@@ -41,7 +41,8 @@ def _name(page_id: Column) -> Column:
 
 
 def _number(record_id: str) -> Column:
-    return F.replace(F.col(record_id), F.lit(_ID)).cast("bigint")
+    """The id of a page from its record's name; null for a record of a page without one."""
+    return F.replace(F.col(record_id), F.lit(_ID)).try_cast("bigint")
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
@@ -51,8 +52,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of rows with equal payloads of at least REVISIT_BYTES bytes, the one with
     the smallest id is a response record and the others are revisit records
     that name it and carry no payload.  A null payload is empty, a null URL
-    leaves the header out, and line breaks in a URL are percent-encoded.  Ids
-    must be unique and not null.
+    leaves the header out, and line breaks in a URL are percent-encoded.  Rows
+    without an id are response records under a random name.  Every row that
+    repeats an id has its own record; repeats of the response's row are
+    responses too.
     """
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
@@ -62,13 +65,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     first = (light.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
              .where("copies > 1").select("digest", "first"))
     # Stored first, the list of revisits has a known size: payloads are only shuffled if it is too long to broadcast.
-    revisits = materialize(light.join(first, "digest").where("id != first").select("id", "first"))
+    revisits = materialize(light.join(first, "digest").where("id != first").select("id", "digest", "first").distinct())
     again = F.col("first").isNotNull()
     block = F.when(again, F.lit(_HTTP)).otherwise(F.concat(F.lit(_HTTP), F.col("body")))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(again, F.lit("revisit")).otherwise(F.lit("response"))),
-        _header("WARC-Record-ID", _name(F.col("id"))),
+        _header("WARC-Record-ID", F.coalesce(_name(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")))),
         _header("WARC-Date", F.lit(stamp)),
         _header("WARC-Target-URI", F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
@@ -79,7 +82,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         _header("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
     # The text writer puts the end mark of a record between and after rows, which makes each part file an archive.
-    (rows.join(revisits, "id", "left").select(record.alias("value"))
+    (rows.join(revisits, ["id", "digest"], "left").select(record.alias("value"))
      .write.mode("error").option("lineSep", RECORD_END).text(path))
 
 
@@ -171,15 +174,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then read the archives back: size, digest and record type of every page.
 
     A revisit has the payload of the response that it names, so its size and
-    digest are those of that record.
+    digest are those of that record.  There is one row per row of the pages,
+    also where ids are null or repeat.
     """
     path = scratch_path(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     index = materialize(index_archives(spark, path))
+    facts = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
     stored = materialize(read_records(index.where("record_type = 'response'")).select(
-        _number("record_id").alias("stored_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest")))
-    pages = index.select(_number("record_id").alias("page_id"), "record_type", _number("refers_to").alias("refers_to"),
-                         "url")
-    return (pages.withColumn("stored_id", F.coalesce("refers_to", "page_id")).join(stored, "stored_id")
-            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
+        _number("record_id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", _number("refers_to").alias("refers_to"), "url"))
+    known = stored.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    revisits = index.where("record_type = 'revisit'").select(
+        _number("record_id").alias("page_id"), F.col("digest").alias("payload_digest"), "record_type",
+        _number("refers_to").alias("refers_to"), "url")
+    return stored.select(facts).unionByName(revisits.join(known, ["refers_to", "payload_digest"]).select(facts))

@@ -109,6 +109,18 @@ def test_archives_read_back(spark, scratch_dir):
                              again.get(page))
 
 
+def test_archives_keep_rows_with_missing_or_repeated_ids(spark, scratch_dir):
+    a, b = "a" * 120, "b" * 120
+    rows = [(None, a), (None, a), (None, None), (1, a), (1, a), (2, a), (2, a), (2, b), (3, b), (3, "short"), (3, "short")]
+    spark.createDataFrame([(i, "u", t) for i, t in rows], "page_id long, url string, html string").write.parquet(
+        f"{scratch_dir}/pages.parquet")
+    got = [(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.archived_pages(spark, scratch_dir).collect()]
+    first = {(2, a): 1, (3, b): 2}
+    want = [(i, hashlib.sha256((t or "").encode()).hexdigest(), "revisit" if (i, t) in first else "response", first.get((i, t)))
+            for i, t in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_benchmark_text_is_found_with_other_values(spark):
     question = "John has 5 apples and gives 3 to Mary while John keeps the rest for later"
     items = spark.createDataFrame([(1, question), (2, None), (3, "keep calm and carry on")], "item_id long, text string")
