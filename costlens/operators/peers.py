@@ -1,18 +1,21 @@
 """The most similar peers of every distribution customer, and what they pay for the same products.
 
 Similarity weighs how far two customers' purchases overlap and how close their
-totals are.  The search for the nearest peers never compares all customers:
-
-1. customers next to each other in a product's list of buyers are compared
-   first, which gives everyone a lowest score that a further peer must beat;
-2. that score needs a least overlap, and an overlap that large must include one
-   of the customer's rarest products, so only their buyers are looked at;
-3. of those, only customers whose totals are close enough are compared in full.
+totals are.  Each customer becomes one row with its totals and its share of
+every product.  The customers are dealt into blocks, and each task compares two
+blocks through lists of a product's buyers, so customers without a common
+product never meet.  Only a customer's nearest peers leave a task: the data
+moved between tasks grows with the purchases and blocks, not with the pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.runtime import materialize
@@ -24,6 +27,11 @@ MIX_WEIGHTS = {"revenue": 0.409, "quantity": 0.182}
 CHANNEL_WEIGHT = 0.019
 TOTAL_WEIGHTS = {"units": 0.15, "spend": 0.15, "orders": 0.045, "days": 0.045}
 MONEY = "decimal(38,2)"
+#: The columns of the distribution ledger that peers and prices are taken from.
+SALES_COLUMNS = [CUSTOMER, PRODUCT, "is_return", "ship_qty", "net_revenue", "ledger_id", "order_date", "order_channel"]
+#: Purchases (customer and product) that a block of customers holds on average, and the least number of blocks.
+BLOCK_PURCHASES = 1_000_000
+LEAST_BLOCKS = 4
 
 
 def sales(lines: DataFrame) -> DataFrame:
@@ -37,79 +45,97 @@ def purchases(lines: DataFrame) -> DataFrame:
         F.sum("ship_qty").cast(MONEY).alias("quantity"), F.sum("net_revenue").cast(MONEY).alias("revenue"))
 
 
-def _shares(bought: DataFrame) -> DataFrame:
-    """(customer, product, revenue, quantity): what part of its purchases a customer spends on each product."""
-    whole = Window.partitionBy(CUSTOMER)
-    part = lambda c: F.coalesce(F.try_divide(F.greatest(F.col(c).cast("double"), F.lit(0.0)), F.sum(
-        F.greatest(F.col(c).cast("double"), F.lit(0.0))).over(whole)), F.lit(0.0))
-    return bought.select(F.col(CUSTOMER).alias("customer"), F.col(PRODUCT).alias("product"), *[part(c).alias(c) for c in MIX_WEIGHTS])
+def _mixes(bought: DataFrame) -> DataFrame:
+    """(customer, products, revenue, quantity): what part of its purchases a customer spends on each product, as arrays."""
+    size = lambda c: F.greatest(F.col(c).cast("double"), F.lit(0.0))
+    held = bought.groupBy(F.col(CUSTOMER).alias("customer")).agg(
+        F.collect_list(F.struct(F.col(PRODUCT).alias("product"), *[size(c).alias(c) for c in MIX_WEIGHTS])).alias("mix"),
+        *[F.sum(size(c)).alias(f"_{c}") for c in MIX_WEIGHTS])
+    share = lambda c: F.transform(F.col("mix")[c], lambda x: F.coalesce(F.try_divide(x, F.col(f"_{c}")), F.lit(0.0)))
+    return held.select("customer", F.col("mix.product").alias("products"), *[share(c).alias(c) for c in MIX_WEIGHTS])
 
 
 def _totals(lines: DataFrame) -> DataFrame:
-    """(customer, totals, channels): sizes that are compared by their ratio, and the share of lines per order channel."""
+    """(customer, sizes, channels, channel_shares): sizes that are compared by their ratio, and the share of lines per order channel."""
     rows = sales(lines)
-    sizes = rows.groupBy(F.col(CUSTOMER).alias("customer")).agg(F.struct(
+    sizes = rows.groupBy(F.col(CUSTOMER).alias("customer")).agg(
         F.sum("ship_qty").cast("double").alias("units"), F.greatest(F.sum("net_revenue").cast("double"), F.lit(0.0)).alias("spend"),
-        F.count_distinct("ledger_id").cast("double").alias("orders"), F.count_distinct("order_date").cast("double").alias("days")).alias("totals"))
+        F.count_distinct("ledger_id").cast("double").alias("orders"), F.count_distinct("order_date").cast("double").alias("days"))
     by_channel = rows.where("order_channel is not null").groupBy(F.col(CUSTOMER).alias("customer"), "order_channel").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("customer"))
-    channels = by_channel.withColumn("share", share).groupBy("customer").agg(
-        F.map_from_entries(F.collect_list(F.struct("order_channel", "share"))).alias("channels"))
-    return sizes.join(channels, "customer", "left")
-
-
-def _closeness() -> Column:
-    """The part of the score that totals and channels give to the customers `a` and `b`."""
-    a, b = F.col("a_totals"), F.col("b_totals")
-    ratio = lambda c: F.coalesce(F.try_divide(F.least(a[c], b[c]), F.greatest(a[c], b[c])), F.lit(1.0))
-    shared = F.aggregate(F.map_entries(F.coalesce("a_channels", F.create_map().cast("map<string,double>"))), F.lit(0.0), lambda s, e: s + F.least(
-        e["value"], F.coalesce(F.try_element_at(F.coalesce("b_channels", F.create_map().cast("map<string,double>")), e["key"]), F.lit(0.0))))
-    return sum((w * ratio(c) for c, w in TOTAL_WEIGHTS.items()), CHANNEL_WEIGHT * shared)
-
-
-def _with_closeness(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(totals.select(F.col("customer").alias(side), F.col("totals").alias(f"{side}_totals"),
-                                         F.col("channels").alias(f"{side}_channels")), side)
-    return pairs.withColumn("close", _closeness()).drop("a_totals", "b_totals", "a_channels", "b_channels")
-
-
-def _scored(pairs: DataFrame, shares: DataFrame) -> DataFrame:
-    """(a, b, similarity) of pairs (a, b, close)."""
-    side = lambda s: shares.select(F.col("customer").alias(s), "product", *[F.col(c).alias(f"{s}_{c}") for c in MIX_WEIGHTS])
-    overlap = sum(w * F.least(f"a_{c}", f"b_{c}") for c, w in MIX_WEIGHTS.items())
-    return pairs.join(side("a"), "a").join(side("b"), ["b", "product"]).groupBy("a", "b").agg(
-        (F.first("close") + F.sum(overlap)).alias("similarity"))
-
-
-def _nearest(scored: DataFrame, peers: int) -> DataFrame:
-    best = Window.partitionBy("a").orderBy(F.round("similarity", 9).desc(), "b")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= peers)
-
-
-def nearest_peers(lines: DataFrame, peers: int = PEERS) -> DataFrame:
+    channels = by_channel.withColumn("share", share).groupBy("customer").agg(F.collect_list(F.struct("order_channel", "share")).alias("_c"))
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+    return sizes.join(channels, "customer", "left").select(
+        "customer", *TOTAL_WEIGHTS, F.coalesce("_c.order_channel", none("string")).alias("channels"),
+        F.coalesce("_c.share", none("double")).alias("channel_shares"))
+
+
+def _postings(keys: pd.Series, *values: pd.Series) -> tuple[np.ndarray, ...]:
+    """The lists of all rows as one table ordered by key: keys, row numbers and values."""
+    row = np.repeat(np.arange(len(keys)), keys.map(len).to_numpy(dtype=np.int64))
+    flat = np.concatenate(keys.to_list())
+    order = np.argsort(flat, kind="stable")
+    return flat[order], row[order], *[np.concatenate(v.to_list())[order] for v in values]
+
+
+def _nearest_in_block(peers: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A comparison of the customers of one block with those of another: the `peers` nearest of each."""
+
+    def compare(seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(seekers) and len(others):
+            names, count = others["customer"].to_numpy(), len(others)
+            products, owners, *shares = _postings(others["products"], *[others[c] for c in MIX_WEIGHTS])
+            sizes = {c: others[c].to_numpy() for c in TOTAL_WEIGHTS}
+            by_channel = {}
+            for i, (channels, parts) in enumerate(zip(others["channels"], others["channel_shares"])):
+                for channel, part in zip(channels, parts):
+                    by_channel.setdefault(channel, ([], []))[0].append(i)
+                    by_channel[channel][1].append(part)
+            by_channel = {c: (np.array(i), np.array(part)) for c, (i, part) in by_channel.items()}
+            for a in seekers.itertuples(index=False):
+                first = np.searchsorted(products, a.products, "left")
+                buyers = np.searchsorted(products, a.products, "right") - first
+                at = np.repeat(first - np.cumsum(buyers) + buyers, buyers) + np.arange(buyers.sum())
+                who = owners[at]
+                overlap = sum(w * np.minimum(part[at], np.repeat(getattr(a, c), buyers)) for (c, w), part in zip(MIX_WEIGHTS.items(), shares))
+                score = np.bincount(who, overlap, count).astype(float)
+                for c, w in TOTAL_WEIGHTS.items():
+                    own, larger = getattr(a, c), np.maximum(sizes[c], getattr(a, c))
+                    score += w * np.divide(np.minimum(sizes[c], own), larger, out=np.ones(count), where=larger != 0)
+                for channel, part in zip(a.channels, a.channel_shares):
+                    if channel in by_channel:
+                        score[by_channel[channel][0]] += CHANNEL_WEIGHT * np.minimum(by_channel[channel][1], part)
+                met = np.zeros(count, dtype=bool)
+                met[who] = True
+                met &= names != a.customer
+                near = np.flatnonzero(met)
+                if len(near) > peers:  # all that may tie with the last place stay for now
+                    near = near[score[near] >= np.partition(score[near], -peers)[-peers] - 1e-8]
+                    near = near[np.lexsort((names[near], -np.round(score[near], 9)))[:peers]]
+                found.append((np.full(len(near), a.customer), names[near], score[near]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [[], [], []]
+        return pd.DataFrame(dict(zip(("a", "b", "similarity"), columns)))
+
+    return compare
+
+
+def nearest_peers(lines: DataFrame, peers: int = PEERS, block_purchases: int = BLOCK_PURCHASES) -> DataFrame:
     """The `peers` most similar customers of every customer, among those that bought one of its products.
 
     `similarity` is 1 for equal purchases.  Ties, to nine places, go to the
     smaller customer id.  Customers that share no product are never peers.
     """
-    shares, totals = materialize(_shares(purchases(lines))), materialize(_totals(lines))
-    mix, buyers = sum(MIX_WEIGHTS.values()), Window.partitionBy("product")
-    beside = [F.lead("customer", k).over(buyers.orderBy("revenue", "customer")) for k in (1, 2)]
-    first = shares.select(F.col("customer").alias("a"), F.array_compact(F.array(*beside)).alias("b")).select("a", F.explode("b").alias("b"))
-    first = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    seeds = _nearest(_scored(_with_closeness(first, totals), shares), peers)
-    floors = seeds.where(F.col("rank") == peers).select(F.col("a").alias("customer"), (F.col("similarity") - 1e-8).alias("floor"))
-    # Beyond the rarest products, too little of the purchases is left for an overlap that beats the floor.
-    counts = shares.groupBy("product").count()
-    rare_first = Window.partitionBy("customer").orderBy("count", "product").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    left = sum(w * F.sum(c).over(rare_first) for c, w in MIX_WEIGHTS.items())
-    known = shares.join(counts, "product").join(floors, "customer", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
-    telling = known.withColumn("left", left).where(F.col("left") + (1 - mix) >= F.col("floor")).select(
-        F.col("customer").alias("a"), "product", "floor")
-    pairs = telling.join(shares.select(F.col("customer").alias("b"), "product"), "product").where("a != b").select("a", "b", "floor").distinct()
-    hopeful = _with_closeness(pairs, totals).where(F.col("close") + mix >= F.col("floor"))
-    return _nearest(_scored(hopeful, shares), peers).select(
+    customers = materialize(_mixes(purchases(lines)).join(_totals(lines), "customer"))
+    bought = customers.agg(F.sum(F.size("products"))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, math.ceil(bought / block_purchases))
+    own, every = F.pmod(F.xxhash64("customer"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    fresh = [F.col(c).alias(c) for c in customers.columns]  # the two sides of a cogroup may not share columns
+    seekers = customers.select(*fresh, own.alias("block"), every.alias("other_block")).groupBy("block", "other_block")
+    others = customers.select(*fresh, own.alias("other_block"), every.alias("block")).groupBy("block", "other_block")
+    scored = seekers.cogroup(others).applyInPandas(_nearest_in_block(peers), "a long, b long, similarity double")
+    best = Window.partitionBy("a").orderBy(F.round("similarity", 9).desc(), "b")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= peers).select(
         F.col("a").alias(CUSTOMER), F.col("b").alias("peer_customer_id"), F.col("rank").cast("int").alias("peer_rank"), "similarity")
 
 

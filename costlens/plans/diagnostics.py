@@ -204,9 +204,14 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return foreign_key_orphans(child, "price_matrix_id", parent, "EclipseMatrixId")
 
 
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold lines with what peers and prices need of them, stored once."""
+    return materialize(P.sales(lines(spark, data_dir)).select(*P.SALES_COLUMNS))
+
+
 def customer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar peers of every distribution customer."""
-    return P.nearest_peers(materialize(lines(spark, data_dir)))
+    return P.nearest_peers(_sales(spark, data_dir))
 
 
 def peer_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:

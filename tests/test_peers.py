@@ -73,6 +73,13 @@ def test_peers_match_all_pairs(spark, sold, count):
     assert all(abs(x[0] - y[0]) < 1e-8 for a in want for x, y in zip(found[a], want[a]))
 
 
+def test_small_blocks_give_the_same_peers_without_joining_pairs(spark, sold):
+    found = peers.nearest_peers(spark.createDataFrame(sold, LINES), 4, block_purchases=60)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {(a, b, i + 1) for a, near in plain_peers(sold, 4).items() for i, (_, b) in enumerate(near)}
+    assert {tuple(r)[:3] for r in found.collect()} == want
+
+
 def test_price_gap(spark):
     day = dt.date(2024, 1, 1)
     rows = [(1, 7, 0, Decimal(10), Decimal(40), 1, day, "web"), (2, 7, None, Decimal(15), Decimal(70), 2, day, "web"),
