@@ -216,5 +216,5 @@ def customer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer pays for a product against what its most similar peers pay."""
-    sold = materialize(lines(spark, data_dir))
+    sold = _sales(spark, data_dir)
     return P.price_gaps(sold, materialize(P.nearest_peers(sold)))

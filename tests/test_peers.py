@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from costlens.operators import peers
+from costlens.plans import diagnostics
 
 LINES = ("bill_to_customer_id long, product_id long, is_return int, ship_qty decimal(18,2), net_revenue decimal(18,2), ledger_id long, "
          "order_date date, order_channel string")
@@ -88,3 +89,10 @@ def test_price_gap(spark):
     links = spark.createDataFrame([(1, 2), (1, 3), (3, 1)], "bill_to_customer_id long, peer_customer_id long")
     out = {tuple(r) for r in peers.price_gaps(spark.createDataFrame(rows, LINES), links).collect()}
     assert out == {(1, 7, Decimal(10), 4.0, 2, 4.5, 5.0), (3, 7, Decimal(5), 4.0, 1, 4.0, 0.0)}
+
+
+def test_peer_jobs_store_only_the_columns_they_use(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(diagnostics, "materialize", lambda df: stored.append(df.columns) or df)
+    diagnostics.peer_price_gap(spark, sf0001)
+    assert stored[0] == peers.SALES_COLUMNS
