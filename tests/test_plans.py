@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from costlens import spec
+from costlens.operators import quantiles
 from costlens.operators import aggregate as A
 from costlens.plans import diagnostics, reporting
 
@@ -32,3 +33,11 @@ def test_median_plan_does_not_grow_with_metrics(spark, sf0001):
     many = physical(A.period_medians(lines, keys, spec.ANALYSED_METRICS))
     for node in ("Exchange", "Join", "Scan"):
         assert few.count(node) == many.count(node)
+
+
+def test_quantiles_store_no_values(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quantiles, "materialize", lambda df: stored.append(df.count()) or df)
+    df = spark.range(5000).selectExpr("cast(id as double) as v")
+    found = quantiles.lower_quantiles(df, [], "v", [0.5]).collect()
+    assert [r.v for r in found] == [2499.0] and max(stored) == 1
