@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from costlens import spec
-from costlens.operators import quantiles
+from costlens.operators import quantiles, rfm
 from costlens.operators import aggregate as A
 from costlens.plans import diagnostics, reporting
 
@@ -41,3 +41,15 @@ def test_quantiles_store_no_values(spark, monkeypatch):
     df = spark.range(5000).selectExpr("cast(id as double) as v")
     found = quantiles.lower_quantiles(df, [], "v", [0.5]).collect()
     assert [r.v for r in found] == [2499.0] and max(stored) == 1
+
+
+def test_small_groups_move_rows_and_not_their_sketches(spark):
+    df = spark.range(50).selectExpr("id % 20 as k", "2024 as fiscal_year", "cast(id as double) as m")
+    plan = physical(A.period_medians(df, ["k"], ["m"]))
+    assert "partial_percentile_approx" in plan and "Exchange" not in plan.partition("partial_percentile_approx")[0]
+
+
+def test_segments_shuffle_no_grains(spark):
+    measures = spark.createDataFrame([("a", 3, 2), ("b", 0, 0)], "g string, m_recency int, m_frequency long")
+    found = rfm.rf_segments(measures, ["g"], ["m"])
+    assert "hashpartitioning(g" not in physical(found) and [r.m_segment for r in found.orderBy("g").collect()][1] == "NA"
