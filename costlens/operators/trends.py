@@ -6,7 +6,7 @@ worsens when its absolute total grows and improves when it shrinks.  The
 worst month has the lowest signed total (costs are negative), the best the
 highest; null totals are skipped and ties go to the earliest month.  Totals
 are decimal sums, so equal months compare as equal.  The
-window runs over one row per key, metric and month, never over lines.
+window runs over one row per key and month that holds all metrics, never over lines.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.operators.cleanse import long_metrics
-
 
 def month_label(month: F.Column) -> F.Column:
     """A month as text like "Mar '24"."""
@@ -32,35 +30,31 @@ def month_trends(lines: DataFrame, keys: Sequence[str], metrics: Sequence[str],
     months_improving_perf_<m>, best_month_<m>, best_month_<m>_value.
     """
     keys = list(keys)
-    dated = lines.withColumn("_month", F.trunc(date_col, "month"))
-    longed = long_metrics(dated, [*keys, "_month"], metrics)
-    monthly = longed.groupBy(*keys, "metric", "_month").agg(
-        F.sum(F.col("value").cast("decimal(28,10)")).alias("_total"))
-    order = Window.partitionBy(*keys, "metric").orderBy("_month")
-    prev = F.lag("_total").over(order)
-    monthly = monthly.withColumn("_prev", prev)
-    worse = F.abs(F.col("_total")) > F.abs(F.col("_prev"))
-    better = F.abs(F.col("_total")) < F.abs(F.col("_prev"))
+    totals = [F.sum(F.col(m).cast("double").cast("decimal(28,10)")).alias(m) for m in metrics]
+    monthly = lines.groupBy(*keys, F.trunc(date_col, "month").alias("_month")).agg(*totals)
+    monthly = monthly.where(F.coalesce(*metrics).isNotNull())
+    earlier = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    monthly = monthly.select("*", *[F.last(m, ignorenulls=True).over(earlier).alias(f"{m}_before") for m in metrics])
     ordinal = F.year("_month") * 12 + F.month("_month")
-    present = F.col("_total").isNotNull()
-    per_metric = monthly.groupBy(*keys, "metric").agg(
-        F.count_if(worse).alias("worsening"),
-        F.count_if(better).alias("improving"),
-        F.min(F.when(present, F.struct(F.col("_total").alias("t"), F.col("_month").alias("m")))).alias("_worst"),
-        F.max(F.when(present, F.struct(F.col("_total").alias("t"), (-ordinal).alias("o"), F.col("_month").alias("m"))))
-        .alias("_best"),
-    )
-    wide = per_metric.groupBy(*keys).pivot("metric", list(metrics)).agg(
-        F.first("worsening").alias("worsening"), F.first("_worst").alias("worst"),
-        F.first("improving").alias("improving"), F.first("_best").alias("best"),
-    )
+    aggs = []
+    for m in metrics:
+        total, before = F.col(m), F.col(f"{m}_before")
+        present = total.isNotNull()
+        aggs += [
+            F.count_if(F.abs(total) > F.abs(before)).alias(f"{m}_worsening"),
+            F.count_if(F.abs(total) < F.abs(before)).alias(f"{m}_improving"),
+            F.min(F.when(present, F.struct(total.alias("t"), F.col("_month").alias("m")))).alias(f"{m}_worst"),
+            F.max(F.when(present, F.struct(total.alias("t"), (-ordinal).alias("o"), F.col("_month").alias("m"))))
+            .alias(f"{m}_best"),
+        ]
+    wide = monthly.groupBy(*keys).agg(*aggs)
     out = [*keys]
     for m in metrics:
         out += [
-            F.coalesce(F.col(f"{m}_worsening"), F.lit(0)).alias(f"months_worsening_perf_{m}"),
+            F.col(f"{m}_worsening").alias(f"months_worsening_perf_{m}"),
             month_label(F.col(f"{m}_worst.m")).alias(f"worst_month_{m}"),
             F.col(f"{m}_worst.t").cast("double").alias(f"worst_month_{m}_value"),
-            F.coalesce(F.col(f"{m}_improving"), F.lit(0)).alias(f"months_improving_perf_{m}"),
+            F.col(f"{m}_improving").alias(f"months_improving_perf_{m}"),
             month_label(F.col(f"{m}_best.m")).alias(f"best_month_{m}"),
             F.col(f"{m}_best.t").cast("double").alias(f"best_month_{m}_value"),
         ]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from costlens import spec
 from costlens.operators import quantiles, rfm
 from costlens.operators import aggregate as A
+from costlens.operators.trends import month_trends
 from costlens.plans import diagnostics, reporting
 
 
@@ -49,6 +52,15 @@ def test_small_groups_move_rows_and_not_their_sketches(spark):
     assert "partial_percentile_approx" in plan and "Exchange" not in plan.partition("partial_percentile_approx")[0]
 
 
+def test_month_trends_keep_the_metrics_of_a_month_in_one_row(spark):
+    df = spark.createDataFrame([("a", "2024-01-05", 1.0, None), ("a", "2024-02-05", None, 2.0), ("a", "2024-03-05", 3.0, 1.0)],
+                               "g string, day string, x double, y double").withColumn("day", F.to_date("day"))
+    found = month_trends(df, ["g"], ["x", "y"], "day")
+    assert "Expand" not in physical(found) and "Generate" not in physical(found)
+    r = found.first()
+    assert (r.months_worsening_perf_x, r.months_improving_perf_x, r.months_worsening_perf_y, r.months_improving_perf_y) == (1, 0, 0, 1)
+
+
 def test_segments_shuffle_no_grains(spark):
     measures = spark.createDataFrame([("a", 3, 2), ("b", 0, 0)], "g string, m_recency int, m_frequency long")
     found = rfm.rf_segments(measures, ["g"], ["m"])
