@@ -52,6 +52,17 @@ def test_small_groups_move_rows_and_not_their_sketches(spark):
     assert "partial_percentile_approx" in plan and "Exchange" not in plan.partition("partial_percentile_approx")[0]
 
 
+def test_derived_metrics_are_computed_after_the_rows_moved(spark):
+    def medians(df):
+        return A.period_medians(df, ["k"], ["twice"], derive=lambda rows: rows.selectExpr("*", "m * 2 as twice"))
+
+    df = spark.range(12_000).selectExpr("if(id < 6000, 0, id % 20) as k", "2024 as fiscal_year", "cast(id as double) as m")
+    found = {(r.k, r.fiscal_year): r.twice_median for r in medians(df).collect()}
+    assert len(found) == 40 and found[0, "All"] == found[0, "2024"] == 6298.0 and found[1, "All"] == found[1, "2024"] == 17962.0
+    above, _, below = physical(medians(df.where("k > 0"))).partition("REPARTITION_BY_COL")
+    assert "AS twice" in above and "AS twice" not in below
+
+
 def test_month_trends_keep_the_metrics_of_a_month_in_one_row(spark):
     df = spark.createDataFrame([("a", "2024-01-05", 1.0, None), ("a", "2024-02-05", None, 2.0), ("a", "2024-03-05", 3.0, 1.0)],
                                "g string, day string, x double, y double").withColumn("day", F.to_date("day"))
