@@ -185,6 +185,15 @@ def test_quality_report_statuses(spark):
     assert by_type[("min_range_validation", "N/A")] == ["Skipped"]
 
 
+def test_repeated_keys_are_counted_by_hash_first(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(Q, "materialize", lambda df: stored.append(df) or df)
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), ("b", "c"), (None, None), (None, None), ("d", "e")]
+    assert Q.repeated_keys(spark.createDataFrame(rows, "x string, y string"), ["x", "y"]) == 2
+    assert Q.repeated_keys(spark.createDataFrame(rows[:3], "x string, y string"), ["x", "y"]) == 0
+    assert [df.dtypes for df in stored] == [[("_hash", "bigint")]] * 2
+
+
 def test_exclusions_keep_three_valued_logic(spark):
     rows = [("Cheese", "Sour Cream"), (None, "Sour Cream"), (None, "Butter"), ("Dairy Foods", "Sour Cream")]
     df = spark.createDataFrame(rows, "order_type string, product_type string")
