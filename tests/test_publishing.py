@@ -6,7 +6,7 @@ import pytest
 
 from costlens import spec
 from costlens.plans import reporting
-from costlens.runtime import TableStore, run_stamp
+from costlens.runtime import TableStore, materialize, path_exists, run_stamp
 from costlens.sources.sinks import ParquetSink
 from tests.oracle import compare, duck_rows, sql_for
 
@@ -32,6 +32,25 @@ def test_refresh_writes_six_tables(spark, sf0001, scratch_dir):
         assert out[name][0] == duck_rows(sf0001, f"SELECT count(*) FROM ({sql_for(job)})")[1][0][0] == sink.read(name).count()
 
 
+def test_stages_of_one_table_are_removed_before_the_next(spark, monkeypatch):
+    before, left = materialize(spark.range(3)), []
+
+    def publish(table, *_):
+        assert not any(path_exists(spark, path) for path in left)
+        left.extend(materialize(table.limit(1)).inputFiles())
+        return table
+
+    class Sink:
+        def read(self, name):
+            return spark.range(1)
+
+    monkeypatch.setattr(reporting, "publish", publish)
+    for build in ("dimensions", "sales_metrics", "benchmark_table", "breach_table"):
+        monkeypatch.setattr(reporting, build, lambda lines, *_, **__: lines)
+    assert reporting.rebuild_tables(before, None, Sink(), STAMP).count() == 6
+    assert len(left) == 6 and not any(path_exists(spark, path) for path in left) and before.count() == 3
+
+
 def test_gate_blocks_what_scores_too_low(spark, sf0001, scratch_dir):
     scores = {r.notebook: r for r in reporting.dq_score(spark, sf0001).collect()}
     _, rules = duck_rows(sf0001, """
