@@ -264,3 +264,19 @@ def test_period_medians_keep_keys_with_nulls_apart(spark):
     df = spark.createDataFrame([("a", None, 2024, 1.0), (None, "a", 2024, 9.0)], "k string, l string, fiscal_year int, m double")
     got = {(r["k"], r["l"], r["fiscal_year"]): r["m_median"] for r in A.period_medians(df, ["k", "l"], ["m"]).collect()}
     assert got == {("a", None, y): 1.0 for y in ("2024", "All")} | {(None, "a", y): 9.0 for y in ("2024", "All")}
+
+
+def test_grids_weigh_lines_by_quarter_on_both_levels(spark):
+    rows = [("a", "x", "Q1", 1, 1.0, None), ("a", "x", "Q2", 2, 2.0, 5.0), ("b", "x", "Q2", 2, 10.0, None), ("b", None, None, None, 7.0, None)]
+    trimmed = spark.createDataFrame(rows, "cohort string, order_type string, quarter string, _quarter_ord int, tier_2 double, tier_3 double")
+    counts = B.quarter_lines(trimmed, ["tier_2", "tier_3"])
+    assert {(r.metric, r.quarter, r.lines) for r in counts.collect()} == {
+        ("tier_2", "Q1", 1), ("tier_2", "Q2", 2), ("tier_2", None, 1), ("tier_3", "Q2", 1)}
+    wide = trimmed.withColumns({m: F.lit(None).cast("double") for m in B.spec.ANALYSED_METRICS if m not in ("tier_2", "tier_3")})
+    overall, cohort = B.percentile_grids(wide, B.recency_weights(counts))
+    at = F.col("percentile").isin("p20", "p60", "p65")
+    assert {(r.metric, r.order_type, r.percentile, r.value) for r in overall.where(at).collect()} == {
+        *[("tier_2", "x", p, v) for p, v in (("p20", 1.0), ("p60", 2.0), ("p65", 10.0))],
+        *[("tier_2", None, p, 7.0) for p in ("p20", "p60", "p65")], *[("tier_3", "x", p, 5.0) for p in ("p20", "p60", "p65")]}
+    assert {(r.cohort, r.order_type, r.value) for r in cohort.where("metric = 'tier_2' and percentile = 'p65'").collect()} == {
+        ("a", "x", 2.0), ("b", "x", 10.0), ("b", None, 7.0)}
