@@ -60,6 +60,14 @@ def test_harmonize_keeps_rows_and_breaks_ties_to_smallest(spark):
     assert C.harmonize_dominant(C.harmonize_dominant(df)).collect() == C.harmonize_dominant(df).collect()
 
 
+def test_harmonize_leaves_many_rows_where_they_lie(spark):
+    rows = spark.range(2_000_000).selectExpr("id % 3 as l3_customer", "'x' as product_type", "cast(id % 7 % 2 as string) as distribution_channel")
+    found = C.harmonize_dominant(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found.groupBy("distribution_channel").count().collect() == [("0", 2_000_000)]
+
+
 def test_iqr_bounds(spark):
     df = spark.createDataFrame([("m", float(v)) for v in [1, 2, 3, 4, 100]], "metric string, value double")
     kept = sorted(r["value"] for r in C.remove_outliers(df, ["metric"], "iqr").collect())
